@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens import schema
 from loglens.functions.time import to_instant
 from loglens.operators.ranking import global_rank
-from loglens.operators.search import OLDEST_FIRST, oldest_expired_logs
+from loglens.operators.search import oldest_first, oldest_expired_logs
 
 
 def check_days(days) -> int:
@@ -47,7 +47,7 @@ def expiry_rounds(logs: DataFrame, cutoff, batch_size: int = schema.RETENTION_BA
     """id, timestamp and round of every row before ``cutoff``: the row of
     oldest-first rank r leaves in round ceil(r / batch_size)."""
     expired = logs.where(F.col("timestamp") < F.lit(to_instant(cutoff))).select("id", "timestamp")
-    ranked = global_rank(expired, OLDEST_FIRST, "_rank")
+    ranked = global_rank(expired, oldest_first(), "_rank")
     return ranked.select("id", "timestamp",
                          F.ceil(F.col("_rank") / F.lit(batch_size)).cast("int").alias("round"),
                          "_rank")

@@ -17,8 +17,12 @@ from loglens.functions.cursor import encode_cursor
 from loglens.operators.filters import after_key, check_limit, filter_logs
 from loglens.operators.ranking import global_rank
 
-NEWEST_FIRST = [F.col("timestamp").desc(), F.col("id").desc()]
-OLDEST_FIRST = [F.col("timestamp").asc(), F.col("id").asc()]
+def newest_first() -> list:
+    return [F.col("timestamp").desc(), F.col("id").desc()]
+
+
+def oldest_first() -> list:
+    return [F.col("timestamp").asc(), F.col("id").asc()]
 
 
 def _positioned(top: DataFrame, order) -> DataFrame:
@@ -33,8 +37,8 @@ def _positioned(top: DataFrame, order) -> DataFrame:
 def latest_logs(logs: DataFrame, limit: int = schema.DEFAULT_LIMIT, **filters) -> DataFrame:
     """The newest ``limit`` matching rows with position 1 upward."""
     n = check_limit(limit)
-    top = filter_logs(logs, **filters).orderBy(*NEWEST_FIRST).limit(n)
-    return _positioned(top, NEWEST_FIRST).select("position", *schema.LOG_COLUMNS)
+    top = filter_logs(logs, **filters).orderBy(*newest_first()).limit(n)
+    return _positioned(top, newest_first()).select("position", *schema.LOG_COLUMNS)
 
 
 def find_anchor(logs: DataFrame, cursor_id: int):
@@ -62,8 +66,8 @@ def paginate_logs(logs: DataFrame, limit: int = schema.DEFAULT_LIMIT,
     n = check_limit(limit)
     candidates = (resume_from_cursor(logs, cursor, **filters) if cursor is not None
                   else filter_logs(logs, **filters))
-    top = candidates.orderBy(*NEWEST_FIRST).limit(n + 1)
-    ranked = _positioned(top, NEWEST_FIRST)
+    top = candidates.orderBy(*newest_first()).limit(n + 1)
+    ranked = _positioned(top, newest_first())
     whole = Window.partitionBy()
     ranked = ranked.withColumn("_rows", F.count(F.lit(1)).over(whole)).withColumn(
         "_last", F.max(F.when(F.col("position") == n, F.col("id"))).over(whole))
@@ -81,7 +85,7 @@ def walk_all_pages(logs: DataFrame, limit: int = schema.DEFAULT_LIMIT, **filters
     computed with range partitioning instead of one page query per page.
     """
     n = check_limit(limit)
-    ranked = global_rank(filter_logs(logs, **filters), NEWEST_FIRST, "_rank")
+    ranked = global_rank(filter_logs(logs, **filters), newest_first(), "_rank")
     return ranked.select(
         (F.floor((F.col("_rank") - 1) / n) + 1).cast("int").alias("page"),
         (F.pmod(F.col("_rank") - 1, F.lit(n)) + 1).cast("int").alias("position"),
@@ -102,10 +106,10 @@ def latest_logs_per_service(logs: DataFrame, limit: int = schema.DEFAULT_LIMIT,
     rows = filter_logs(logs, **filters).withColumn(
         "_salt", F.pmod(F.xxhash64("id"), F.lit(salt_buckets)))
     first = rows.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("service", "_salt").orderBy(*NEWEST_FIRST))
+        "_r", F.row_number().over(Window.partitionBy("service", "_salt").orderBy(*newest_first()))
     ).where(F.col("_r") <= n)
     final = first.withColumn(
-        "position", F.row_number().over(Window.partitionBy("service").orderBy(*NEWEST_FIRST))
+        "position", F.row_number().over(Window.partitionBy("service").orderBy(*newest_first()))
     ).where(F.col("position") <= n)
     return final.select("service", "position", "id", "timestamp", "level", "message", "attributes")
 
@@ -114,5 +118,5 @@ def oldest_expired_logs(logs: DataFrame, cutoff, limit: int = 5000) -> DataFrame
     """The oldest ``limit`` rows strictly before ``cutoff``, oldest first."""
     from loglens.functions.time import to_instant
 
-    top = logs.where(F.col("timestamp") < F.lit(to_instant(cutoff))).orderBy(*OLDEST_FIRST).limit(int(limit))
-    return _positioned(top, OLDEST_FIRST).select("position", "id", "timestamp")
+    top = logs.where(F.col("timestamp") < F.lit(to_instant(cutoff))).orderBy(*oldest_first()).limit(int(limit))
+    return _positioned(top, oldest_first()).select("position", "id", "timestamp")

@@ -197,16 +197,16 @@ GROUP BY ALL
 def _exact_range_sql(group: str, key_filter: str) -> str:
     return f"""
 WITH bag AS (
-  SELECT bucket_start AS at, service, level, count AS weight FROM minute_counts
+  SELECT bucket_start AS "at", service, level, count AS weight FROM minute_counts
   WHERE bucket_start >= TIMESTAMPTZ '2024-01-05 00:14:00+00'
     AND bucket_start <  TIMESTAMPTZ '2024-01-20 01:53:00+00' {key_filter}
   UNION ALL
-  SELECT timestamp AS at, service, level, 1 AS weight FROM log_records
+  SELECT timestamp AS "at", service, level, 1 AS weight FROM log_records
   WHERE ((timestamp >= TIMESTAMPTZ '2024-01-05 00:13:30+00'
           AND timestamp < TIMESTAMPTZ '2024-01-05 00:14:00+00')
       OR (timestamp >= TIMESTAMPTZ '2024-01-20 01:53:00+00'
           AND timestamp < TIMESTAMPTZ '2024-01-20 01:53:30+00')) {key_filter})
-SELECT {_bucket_sql('at', 300_000)} AS start, {group} AS "group", CAST(sum(weight) AS BIGINT) AS count
+SELECT {_bucket_sql('"at"', 300_000)} AS start, {group} AS "group", CAST(sum(weight) AS BIGINT) AS count
 FROM bag GROUP BY ALL HAVING sum(weight) > 0
 """
 

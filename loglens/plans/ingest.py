@@ -29,7 +29,8 @@ from loglens.operators.ingest import minute_counts_of, receipts_of, validated_en
 from loglens.operators.ranking import partition_offsets, with_rank
 from loglens.session import checkpoint_root
 
-ARRIVAL_ORDER = [F.col("received_at").asc(), F.col("request_id").asc()]
+def arrival_order() -> list:
+    return [F.col("received_at").asc(), F.col("request_id").asc()]
 
 
 @dataclass
@@ -49,7 +50,7 @@ def prepare_batch(envelopes: DataFrame, partitions: int | None = None) -> DataFr
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = envelopes.select("request_id", "received_at", "body") \
-        .repartitionByRange(n, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+        .repartitionByRange(n, *arrival_order()).sortWithinPartitions(*arrival_order())
     entries = validated_entries(ordered, keep_empty=True, keep_body=True)
     entries = with_entry_text(entries).withColumn(
         "entry_text", F.when(F.col("reason").isNotNull(), F.col("entry_text"))
