@@ -19,24 +19,6 @@ def is_json_string(v: Column) -> Column:
     return F.coalesce(json_type(v) == F.lit("STRING"), F.lit(False))
 
 
-def is_json_number(v: Column) -> Column:
-    t = json_type(v)
-    return F.coalesce(
-        t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-        | t.startswith("DECIMAL"),
-        F.lit(False),
-    )
-
-
-def is_json_boolean(v: Column) -> Column:
-    return F.coalesce(json_type(v) == F.lit("BOOLEAN"), F.lit(False))
-
-
-def is_json_scalar(v: Column) -> Column:
-    """String, number or boolean (null, objects and arrays are not)."""
-    return is_json_string(v) | is_json_number(v) | is_json_boolean(v)
-
-
 def as_object(v: Column) -> Column:
     """The value as map<string, variant> when it is a JSON object, else null."""
     return F.try_variant_get(v, "$", "map<string,variant>")
@@ -85,15 +67,3 @@ def js_number_text(x: Column) -> Column:
     )
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.when((x < 0) & (k > 0), F.lit("-")).otherwise(F.lit("")), body))
-
-
-def attribute_text(v: Column) -> Column:
-    """Stored text of one attribute value: strings unchanged, booleans as
-    'true'/'false', numbers as JavaScript prints them; null otherwise."""
-    return (
-        F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
-        .when(is_json_boolean(v),
-              F.when(F.try_variant_get(v, "$", "boolean"), F.lit("true"))
-              .otherwise(F.lit("false")))
-        .when(is_json_number(v), js_number_text(F.try_variant_get(v, "$", "double")))
-    )

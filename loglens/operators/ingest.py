@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import schema
-from loglens.functions.json import (as_object, attribute_text, field, is_json_scalar,
-                                    is_json_string)
+from loglens.functions.json import as_object, field, is_json_string, js_number_text
 from loglens.functions.time import floor_minute, parse_instant
 
 # A JSON parser reads one value and ignores what follows it, but a body with
@@ -63,37 +62,49 @@ def explode_entries(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
         "index", F.col("index").cast("int"))
 
 
-def entry_fields(entry: Column) -> dict[str, Column]:
-    """The entry's members as VARIANT values (null when absent)."""
-    obj = as_object(entry)
-    return {
-        "object": obj,
-        "timestamp": field(obj, "timestamp"),
-        "level": field(obj, "level"),
-        "service": field(obj, "service"),
-        "message": field(obj, "message"),
-        "attributes": field(obj, "attributes"),
-    }
+_SCALAR_TYPES = ("STRING", "BOOLEAN", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _text(v: Column) -> Column:
-    return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
+def _is_scalar_type(t: Column) -> Column:
+    return F.coalesce(t.isin(*_SCALAR_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
-def entry_instant(entry: Column) -> Column:
-    return parse_instant(_text(entry_fields(entry)["timestamp"]))
+def with_entry_columns(rows: DataFrame) -> DataFrame:
+    """Add the entry's members and their checks as columns.
 
+    Each value is computed once in its own projection (an object is cast to
+    a map once, each member's JSON type is taken once), and later steps only
+    read columns; Catalyst keeps the projections apart because the costly
+    expressions are referenced more than once.
 
-def is_object_check(entry: Column) -> Column:
-    return entry_fields(entry)["object"].isNotNull()
+    Added: ``_obj`` (the entry as map<string,variant>, null when not an
+    object), ``_ts`` (its instant or null), ``_level``, ``_service``,
+    ``_message`` (member text when the member is a JSON string, else null),
+    ``_attrs`` (map of key -> struct(t = JSON type, v = value) when
+    ``attributes`` is an object) and ``_attrs_given`` (member present).
+    """
+    staged = rows.withColumn("_obj", as_object(F.col("entry")))
+    members = ["timestamp", "level", "service", "message", "attributes"]
+    staged = staged.select("*", *[field(F.col("_obj"), m).alias(f"_v_{m}") for m in members])
+    texts = [F.when(is_json_string(F.col(f"_v_{m}")), F.try_variant_get(F.col(f"_v_{m}"), "$", "string"))
+             .alias(f"_t_{m}") for m in members[:4]]
+    attrs_obj = as_object(F.col("_v_attributes"))
+    staged = staged.select(
+        "*", *texts,
+        F.col("_v_attributes").isNotNull().alias("_attrs_given"),
+        F.transform_values(attrs_obj, lambda k, v: F.struct(F.schema_of_variant(v).alias("t"), v.alias("v")))
+        .alias("_attrs"),
+    )
+    staged = staged.withColumn("_ts", parse_instant(F.col("_t_timestamp")))
+    return staged.drop(*[f"_v_{m}" for m in members])
 
 
-def level_check(entry: Column) -> Column:
-    return F.coalesce(_text(entry_fields(entry)["level"]).isin(*schema.LEVELS), F.lit(False))
+def is_object_check() -> Column:
+    return F.col("_obj").isNotNull()
 
 
-def non_empty_text_check(v: Column) -> Column:
-    return F.coalesce(F.length(_text(v)) > 0, F.lit(False))
+def timestamp_check() -> Column:
+    return F.col("_ts").isNotNull()
 
 
 def future_check(ts: Column, received_at: Column) -> Column:
@@ -101,74 +112,79 @@ def future_check(ts: Column, received_at: Column) -> Column:
     return F.unix_micros(ts) <= F.unix_micros(received_at) + F.lit(schema.MAX_FUTURE_MS * 1000)
 
 
-def attributes_reason(entry: Column) -> Column:
-    """Null, 'Invalid attributes' (not an object) or 'Invalid attribute'
-    (some value is null, an object or an array)."""
-    attrs = entry_fields(entry)["attributes"]
-    attrs_obj = as_object(attrs)
-    bad_value = F.exists(F.map_values(attrs_obj), lambda v: ~is_json_scalar(v))
+def level_check() -> Column:
+    return F.coalesce(F.col("_t_level").isin(*schema.LEVELS), F.lit(False))
+
+
+def non_empty_text_check(member: str) -> Column:
+    return F.coalesce(F.length(F.col(f"_t_{member}")) > 0, F.lit(False))
+
+
+def attributes_reason() -> Column:
+    """Null, 'Invalid attributes' (present but not an object) or 'Invalid
+    attribute' (some value is null, an object or an array)."""
+    bad_value = F.exists(F.map_values(F.col("_attrs")), lambda s: ~_is_scalar_type(s.getField("t")))
     return (
-        F.when(attrs.isNull(), F.lit(None).cast("string"))
-        .when(attrs_obj.isNull(), F.lit(schema.INVALID_ATTRIBUTES))
+        F.when(~F.col("_attrs_given"), F.lit(None).cast("string"))
+        .when(F.col("_attrs").isNull(), F.lit(schema.INVALID_ATTRIBUTES))
         .when(bad_value, F.lit(schema.INVALID_ATTRIBUTE))
     )
 
 
-def rejection_reason(entry: Column, received_at: Column) -> Column:
-    """The first failing check of one entry, or null when it is valid."""
-    f = entry_fields(entry)
-    ts = parse_instant(_text(f["timestamp"]))
+def rejection_reason(received_at: Column) -> Column:
+    """The first failing check of one entry, or null when it is valid
+    (over the columns of ``with_entry_columns``)."""
     return (
-        F.when(f["object"].isNull(), F.lit(schema.INVALID_LOG))
-        .when(ts.isNull(), F.lit(schema.INVALID_TIMESTAMP))
-        .when(~future_check(ts, received_at), F.lit(schema.FUTURE_TIMESTAMP))
-        .when(~level_check(entry), F.lit(schema.INVALID_LEVEL))
-        .when(~non_empty_text_check(f["service"]), F.lit(schema.INVALID_SERVICE))
-        .when(~non_empty_text_check(f["message"]), F.lit(schema.INVALID_MESSAGE))
-        .otherwise(attributes_reason(entry))
+        F.when(~is_object_check(), F.lit(schema.INVALID_LOG))
+        .when(~timestamp_check(), F.lit(schema.INVALID_TIMESTAMP))
+        .when(~future_check(F.col("_ts"), received_at), F.lit(schema.FUTURE_TIMESTAMP))
+        .when(~level_check(), F.lit(schema.INVALID_LEVEL))
+        .when(~non_empty_text_check("service"), F.lit(schema.INVALID_SERVICE))
+        .when(~non_empty_text_check("message"), F.lit(schema.INVALID_MESSAGE))
+        .otherwise(attributes_reason())
     )
 
 
-def stored_attributes(entry: Column) -> Column:
+def stored_attributes() -> Column:
     """The attribute object as a string map; empty when absent."""
-    attrs_obj = as_object(entry_fields(entry)["attributes"])
-    as_text = F.transform_values(attrs_obj, lambda k, v: attribute_text(v))
+    as_text = F.transform_values(F.col("_attrs"), lambda k, s: typed_attribute_text(s))
     return F.coalesce(as_text, F.create_map().cast("map<string,string>"))
 
 
-def normalized_columns(entry: Column) -> list[Column]:
-    f = entry_fields(entry)
-    return [
-        parse_instant(_text(f["timestamp"])).alias("timestamp"),
-        _text(f["level"]).alias("level"),
-        _text(f["service"]).alias("service"),
-        _text(f["message"]).alias("message"),
-        stored_attributes(entry).alias("attributes"),
-    ]
+def typed_attribute_text(s: Column) -> Column:
+    """Stored text of an attribute value given as struct(t = type, v = value)."""
+    t, v = s.getField("t"), s.getField("v")
+    return (
+        F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("true"))
+              .otherwise(F.lit("false")))
+        .when(_is_scalar_type(t), js_number_text(F.try_variant_get(v, "$", "double")))
+    )
 
 
 def validated_entries(envelopes: DataFrame, keep_empty: bool = False,
                       keep_body: bool = False) -> DataFrame:
     """Every entry with its ``reason`` and, when valid, its stored columns.
 
-    Columns: request_id, received_at, index, quarantined, reason, entry,
-    timestamp, level, service, message, attributes (plus ``body`` for
-    quarantined bodies when ``keep_empty``).
+    Columns: request_id, received_at, index, quarantined, body (the body of
+    quarantined requests, or every body with ``keep_body``), reason, entry,
+    timestamp, level, service, message, attributes.
     """
     parsed = parse_envelopes(envelopes).withColumn("quarantined", F.col("entries").isNull())
-    rows = explode_entries(parsed, keep_empty)
-    e = F.col("entry")
-    reason = F.when(e.isNotNull(), rejection_reason(e, F.col("received_at")))
-    out = rows.select(
+    rows = with_entry_columns(explode_entries(parsed, keep_empty))
+    reason = F.when(F.col("entry").isNotNull(), rejection_reason(F.col("received_at")))
+    rows = rows.withColumn("reason", reason)
+    valid = F.col("reason").isNull() & F.col("index").isNotNull()
+    return rows.select(
         "request_id", "received_at", "index", "quarantined",
         (F.col("body") if keep_body else F.when(F.col("quarantined"), F.col("body"))).alias("body"),
-        reason.alias("reason"), "entry",
+        "reason", "entry",
+        F.when(valid, F.col("_ts")).alias("timestamp"),
+        F.when(valid, F.col("_t_level")).alias("level"),
+        F.when(valid, F.col("_t_service")).alias("service"),
+        F.when(valid, F.col("_t_message")).alias("message"),
+        F.when(valid, stored_attributes()).alias("attributes"),
     )
-    valid = F.col("reason").isNull() & F.col("index").isNotNull()
-    names = ["timestamp", "level", "service", "message", "attributes"]
-    return out.select(
-        *out.columns,
-        *[F.when(valid, c).alias(n) for c, n in zip(normalized_columns(e), names)])
 
 
 def with_entry_text(entries: DataFrame) -> DataFrame:

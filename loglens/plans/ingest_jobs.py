@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schema
-from loglens.functions.json import as_object, attribute_text
 from loglens.operators import ingest
 from loglens.plans.ingest import ingest_batch, ingest_into_store
 from loglens.session import new_work_dir
@@ -47,60 +46,50 @@ def normalize_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _entries(spark, tables_dir).where(as_object(F.col("entry")).isNotNull())
+    """Entries that are JSON objects, with their member columns."""
+    return ingest.with_entry_columns(_entries(spark, tables_dir)).where(ingest.is_object_check())
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timestamp texts of object entries and their UTC instants (or null)."""
-    from loglens.functions.json import is_json_string
-    from loglens.functions.time import parse_instant
-
-    ts_v = ingest.entry_fields(F.col("entry"))["timestamp"]
-    rows = _objects(spark, tables_dir).where(is_json_string(ts_v))
-    text = F.try_variant_get(ts_v, "$", "string")
-    return rows.select("request_id", "index", text.alias("text"), parse_instant(text).alias("ts"))
+    rows = _objects(spark, tables_dir).where(F.col("_t_timestamp").isNotNull())
+    return rows.select("request_id", "index", F.col("_t_timestamp").alias("text"), F.col("_ts").alias("ts"))
 
 
 def stringify_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per attribute key of object entries with its stored text."""
-    attrs = as_object(ingest.entry_fields(F.col("entry"))["attributes"])
-    rows = _objects(spark, tables_dir).select("request_id", "index", F.explode(attrs).alias("key", "v"))
-    return rows.select("request_id", "index", "key", attribute_text(F.col("v")).alias("value"))
+    rows = _objects(spark, tables_dir).select("request_id", "index", F.explode("_attrs").alias("key", "s"))
+    return rows.select("request_id", "index", "key", ingest.typed_attribute_text(F.col("s")).alias("value"))
 
 
 def validate_entry_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _entries(spark, tables_dir).select(
-        "request_id", "index", ingest.is_object_check(F.col("entry")).alias("passes"))
+    return ingest.with_entry_columns(_entries(spark, tables_dir)).select(
+        "request_id", "index", ingest.is_object_check().alias("passes"))
 
 
 def validate_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _objects(spark, tables_dir).select(
-        "request_id", "index", ingest.entry_instant(F.col("entry")).isNotNull().alias("passes"))
+    return _objects(spark, tables_dir).select("request_id", "index", ingest.timestamp_check().alias("passes"))
 
 
 def reject_future_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ts = ingest.entry_instant(F.col("entry"))
-    rows = _objects(spark, tables_dir).withColumn("ts", ts).where(F.col("ts").isNotNull())
-    return rows.select("request_id", "index", "ts",
-                       ingest.future_check(F.col("ts"), F.col("received_at")).alias("passes"))
+    rows = _objects(spark, tables_dir).where(ingest.timestamp_check())
+    return rows.select("request_id", "index", F.col("_ts").alias("ts"),
+                       ingest.future_check(F.col("_ts"), F.col("received_at")).alias("passes"))
 
 
 def validate_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _objects(spark, tables_dir).select(
-        "request_id", "index", ingest.level_check(F.col("entry")).alias("passes"))
+    return _objects(spark, tables_dir).select("request_id", "index", ingest.level_check().alias("passes"))
 
 
 def validate_required_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = ingest.entry_fields(F.col("entry"))
     return _objects(spark, tables_dir).select(
         "request_id", "index",
-        ingest.non_empty_text_check(f["service"]).alias("service_ok"),
-        ingest.non_empty_text_check(f["message"]).alias("message_ok"))
+        ingest.non_empty_text_check("service").alias("service_ok"),
+        ingest.non_empty_text_check("message").alias("message_ok"))
 
 
 def validate_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _objects(spark, tables_dir).select(
-        "request_id", "index", ingest.attributes_reason(F.col("entry")).alias("reason"))
+    return _objects(spark, tables_dir).select("request_id", "index", ingest.attributes_reason().alias("reason"))
 
 
 def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
