@@ -96,3 +96,39 @@ def test_accepted_equals_visible(spark, data_root):
     assert row["accepted"] == row["visible"] == row["counted"]
     assert row["accepted"] + row["rejected"] == row["entries"]
     json.dumps(row.asDict())
+
+
+def test_stream_in_several_batches_with_restart(spark, sf, scratch):
+    from loglens.streaming.jobs import start_ingest_stream
+
+    landing = scratch + "/landing"
+    env = envelopes_table(spark, sf)
+    edges = list(env.selectExpr("percentile_approx(received_at, array(0.25, 0.5, 0.75))").first()[0])
+    bounds = [None, *edges, None]
+    parts = []
+    for i in range(4):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (F.col("received_at") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            cond = cond & (F.col("received_at") < F.lit(bounds[i + 1]))
+        parts.append(env.where(cond))
+    store = LogStore(spark, scratch + "/store")
+    checkpoint = scratch + "/store/_stream_checkpoint"
+    for i in range(2):
+        parts[i].coalesce(1).write.mode("append").parquet(landing)
+    start_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert len(store.state().commits) == 2
+    for i in range(2, 4):
+        parts[i].coalesce(1).write.mode("append").parquet(landing)
+    start_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert len(store.state().commits) == 4
+    with_arrival = schema.T.StructType(
+        list(ingest_jobs.ACCEPTED.fields) + [schema.T.StructField("received_at", schema.T.TimestampType())])
+    accepted = store.report("accepted", with_arrival)
+    rows = accepted.collect()
+    batch = ingest_jobs.normalize_logs(spark, sf)
+    key = ["request_id", "index", "timestamp", "level", "service", "message"]
+    assert sorted(tuple(r[k] for k in key) for r in rows) == sorted(map(tuple, batch.select(*key).collect()))
+    ordered = sorted(rows, key=lambda r: (r["received_at"], r["request_id"], r["index"]))
+    assert [r["id"] for r in ordered] == list(range(1, len(rows) + 1))
