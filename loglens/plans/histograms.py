@@ -67,18 +67,15 @@ def aggregate_response_json(spark: SparkSession, tables_dir: str, since=DEFAULT_
     return render.aggregate_response_json(hist)
 
 
-def merge_minute_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_minute_rollup(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fold every batch's counts into one total per key and store the result
-    as the new rollup state (a fresh folder under the checkpoint root unless
-    ``out_dir`` is given); returns the stored state."""
-    from loglens.session import new_work_dir
+    as the rollup's new state in a log store that starts from the stored
+    tables; returns the stored state. Merging again adds nothing twice."""
+    from loglens.sources.store import attached_store
 
-    merged = rollup.merge_minute_rollup(minute_counts_table(spark, tables_dir))
-    out = out_dir or new_work_dir(spark, "rollup")
-    merged.write.mode("overwrite").parquet(out)
-    from loglens.schema import ROLLUP
-
-    return spark.read.schema(ROLLUP).parquet(out)
+    store = attached_store(spark, tables_dir, store_dir)
+    store.merge_rollup()
+    return store.minute_counts().select("bucket_start", "service", "level", "count")
 
 
 def build_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,10 @@ from loglens import schema
 from loglens.operators import ingest
 from loglens.plans.ingest import ingest_batch, ingest_into_store
 from loglens.session import new_work_dir
-from loglens.sources.store import LogStore
+from loglens.sources.store import LogStore, attached_store
 from loglens.sources.tables import envelopes_table, logs_table
 
 
-def _tables(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.explode_entries(ingest.parse_envelopes(envelopes_table(spark, tables_dir)))
 
@@ -112,19 +108,12 @@ def assign_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.accepted.select("request_id", "index", "id")
 
 
-def _store_with_tables(spark: SparkSession, tables_dir: str, store_dir: str | None) -> LogStore:
-    store = LogStore(spark, store_dir or new_work_dir(spark, "store"))
-    if store.state().latest < 0:
-        store.attach(_tables(tables_dir, "log_records"), _tables(tables_dir, "minute_counts"))
-    return store
-
-
 def ingest_log_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest every envelope into a store that starts from the stored
     tables; returns the accepted rows (request_id, index, id and the five
     stored columns). Running it again on the same store changes nothing:
     the batch is commit 1 of that store and a committed batch is skipped."""
-    store = _store_with_tables(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     result = ingest_into_store(store, envelopes_table(spark, tables_dir), commit=1)
     rows = result.accepted if result is not None else store.report("accepted", ACCEPTED)
     return rows.select(*ACCEPTED.names)
@@ -139,7 +128,7 @@ ACCEPTED = schema.T.StructType([
 
 def append_logs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored log table after appending the envelopes' accepted entries."""
-    store = _store_with_tables(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     ingest_log_batches(spark, tables_dir, store.root)
     return store.logs()
 
@@ -148,7 +137,7 @@ def append_logs_with_rollup(spark: SparkSession, tables_dir: str, store_dir: str
     """The merged minute rollup after the batch's counts were committed."""
     from loglens.operators.rollup import merge_minute_rollup
 
-    store = _store_with_tables(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     ingest_log_batches(spark, tables_dir, store.root)
     return merge_minute_rollup(store.minute_counts())
 

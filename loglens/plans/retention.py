@@ -7,28 +7,19 @@ from pyspark.sql import functions as F
 
 from loglens import schema
 from loglens.operators import retention, search
-from loglens.session import new_work_dir
-from loglens.sources.store import LogStore
+from loglens.sources.store import attached_store
 from loglens.sources.tables import logs_table
 
 DEFAULT_NOW = "2024-01-31T12:00:00Z"
 DEFAULT_CUTOFF = "2024-01-01T12:00:00Z"
 
 
-def _store(spark: SparkSession, tables_dir: str, store_dir: str | None) -> LogStore:
-    store = LogStore(spark, store_dir or new_work_dir(spark, "store"))
-    if store.state().latest < 0:
-        base = tables_dir.rstrip("/")
-        store.attach(f"{base}/log_records.parquet", f"{base}/minute_counts.parquet")
-    return store
-
-
 def expire_logs(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
                 days=schema.DEFAULT_RETENTION_DAYS, store_dir: str | None = None) -> DataFrame:
     """Remove logs older than ``days`` before ``now`` and rewrite the table
     without them; the minute counts stay. A bad ``days`` deletes nothing."""
     cutoff = retention.retention_cutoff(now, days)
-    store = _store(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     store.expire_before(cutoff)
     store.compact()
     return store.logs()
@@ -43,7 +34,7 @@ def remove_expired_batch(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CU
                          limit: int = schema.RETENTION_BATCH_SIZE,
                          store_dir: str | None = None) -> DataFrame:
     """Delete the oldest ``limit`` rows before ``cutoff`` and rewrite."""
-    store = _store(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     boundary = retention.batch_boundary(store.logs(), cutoff, limit)
     if boundary is not None:
         store.advance_horizon(boundary[0], boundary[1])
@@ -64,7 +55,7 @@ def expire_in_batches(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     timestamp and round of every removed row.
     """
     cutoff = retention.retention_cutoff(now, days)
-    store = _store(spark, tables_dir, store_dir)
+    store = attached_store(spark, tables_dir, store_dir)
     rounds = retention.expiry_rounds(store.logs(), cutoff, batch_size)
     total = rounds.agg(F.max("_rank")).first()[0] or 0
     # One row per round: its last removed key (rounds, not rows, reach the
@@ -72,8 +63,7 @@ def expire_in_batches(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     ends = rounds.where((F.pmod(F.col("_rank"), F.lit(batch_size)) == 0)
                         | (F.col("_rank") == F.lit(total))) \
         .select("round", "timestamp", "id").orderBy("round").collect()
-    for row in ends:
-        store.advance_horizon(row["timestamp"], row["id"])
+    store.advance_horizons([(row["timestamp"], row["id"]) for row in ends])
     store.compact()
     return rounds.select("id", "timestamp", "round")
 

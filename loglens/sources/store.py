@@ -93,6 +93,7 @@ class StoreState:
     horizon: tuple[int, int] | None = None  # (timestamp micros, id)
     commits: list[int] = field(default_factory=list)
     rewritten: dict[str, int] = field(default_factory=dict)  # day -> commit
+    rollup_from: int = 0             # minute counts before this commit were merged into it
     base_logs: str | None = None     # attached read-only log table
     base_counts: str | None = None   # attached read-only minute counts
 
@@ -124,6 +125,8 @@ class LogStore:
             st.max_id = max(st.max_id, int(marker.get("max_id") or 0))
             for day, by in (marker.get("rewritten") or {}).items():
                 st.rewritten[day] = max(st.rewritten.get(day, 0), int(by))
+            if "rollup_from" in marker:
+                st.rollup_from = max(st.rollup_from, int(marker["rollup_from"]))
             if "base_logs" in marker:
                 st.base_logs = marker["base_logs"]
             if "base_counts" in marker:
@@ -186,11 +189,12 @@ class LogStore:
 
         st = state or self.state()
         parts = []
-        if st.base_counts:
+        if st.base_counts and st.rollup_from == 0:
             parts.append(read_minute_counts(self.spark, st.base_counts))
         df = self._read("rollup", ROLLUP_PARTITIONED)
         if df is not None and st.latest >= 0:
-            parts.append(df.where(F.col("commit") <= F.lit(st.latest)).select(*schema.MINUTE_COUNTS.names))
+            df = df.where((F.col("commit") <= F.lit(st.latest)) & (F.col("commit") >= F.lit(st.rollup_from)))
+            parts.append(df.select(*schema.MINUTE_COUNTS.names))
         if not parts:
             return self.spark.createDataFrame([], schema.MINUTE_COUNTS)
         out = parts[0]
@@ -280,10 +284,41 @@ class LogStore:
             self._mark(c, kind="retention", horizon=list(new))
         return c
 
+    def advance_horizons(self, keys: list) -> list[int]:
+        """Commit several horizons in order, one commit each, reading the
+        store's state once: a sequence of retention rounds."""
+        st = self.state()
+        current = st.horizon
+        commits = []
+        c = st.latest
+        for ts, log_id in keys:
+            new = (epoch_micros(ts), int(log_id))
+            if current is not None and new <= current:
+                new = current
+            c += 1
+            self._mark(c, kind="retention", horizon=list(new))
+            current = new
+            commits.append(c)
+        return commits
+
     def expire_before(self, cutoff: dt.datetime) -> int:
         """Retention: every row with timestamp < cutoff goes."""
         return self.advance_horizon(cutoff - dt.timedelta(microseconds=1), _MAX_ID)
 
+    def merge_rollup(self) -> int:
+        """Fold every committed batch of minute counts into one row per key,
+        stored as a new commit; older counts stop being read, so a batch
+        already merged is never added twice. Totals per key do not change."""
+        from loglens.operators.rollup import merge_minute_rollup
+
+        st = self.state()
+        commit = st.latest + 1
+        merged = merge_minute_rollup(self.minute_counts(st)).withColumn(
+            "batch_id", F.lit(commit).cast("long"))
+        self._write(merged.select(*schema.MINUTE_COUNTS.names), "rollup", commit)
+        self._mark(commit, kind="merge", max_id=st.max_id, rollup_from=commit)
+        return commit
+
     def compact(self) -> None:
         """Physically drop what the horizon hides: day folders wholly behind
         it are deleted and the day it cuts through is rewritten once."""
@@ -315,3 +350,16 @@ class LogStore:
                    rewritten={h_day: commit})
         for name in cut:
             self.files.delete(f"logs/day={h_day}/{name}")
+
+
+def attached_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> LogStore:
+    """A log store (``store_dir`` or a fresh folder under the checkpoint
+    root) that starts from ``tables_dir``'s log_records and minute_counts
+    without copying them."""
+    from loglens.session import new_work_dir
+
+    store = LogStore(spark, store_dir or new_work_dir(spark, "store"))
+    if store.state().latest < 0:
+        base = tables_dir.rstrip("/")
+        store.attach(f"{base}/log_records.parquet", f"{base}/minute_counts.parquet")
+    return store

@@ -132,3 +132,19 @@ def test_stream_in_several_batches_with_restart(spark, sf, scratch):
     assert sorted(tuple(r[k] for k in key) for r in rows) == sorted(map(tuple, batch.select(*key).collect()))
     ordered = sorted(rows, key=lambda r: (r["received_at"], r["request_id"], r["index"]))
     assert [r["id"] for r in ordered] == list(range(1, len(rows) + 1))
+
+
+def test_merged_rollup_is_the_new_state(spark, sf, scratch):
+    from loglens.operators.rollup import merge_minute_rollup
+    from loglens.sources.store import attached_store
+
+    store = attached_store(spark, sf, scratch)
+    before = sorted(map(tuple, merge_minute_rollup(store.minute_counts()).collect()))
+    store.merge_rollup()
+    once = sorted(map(tuple, store.minute_counts().select("bucket_start", "service", "level", "count").collect()))
+    store.merge_rollup()
+    twice = sorted(map(tuple, store.minute_counts().select("bucket_start", "service", "level", "count").collect()))
+    assert before == once == twice
+    result = ingest_into_store(store, envelopes_table(spark, sf))
+    total = store.minute_counts().agg(F.sum("count")).first()[0]
+    assert total == sum(r[3] for r in before) + result.accepted_count
