@@ -108,14 +108,21 @@ def assign_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.accepted.select("request_id", "index", "id")
 
 
-def ingest_log_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_log_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                       batch_name: str | None = None) -> DataFrame:
     """Ingest every envelope into a store that starts from the stored
     tables; returns the accepted rows (request_id, index, id and the five
-    stored columns). Running it again on the same store changes nothing:
-    the batch is commit 1 of that store and a committed batch is skipped."""
+    stored columns).
+
+    The batch is known by ``batch_name`` (default: the envelope table's
+    path). Running it again on the same store, after a stop at any point,
+    reuses its commit number: a finished batch is skipped and an unfinished
+    one is redone in place, so every table ends as after one run."""
     store = attached_store(spark, tables_dir, store_dir)
-    result = ingest_into_store(store, envelopes_table(spark, tables_dir), commit=1)
-    rows = result.accepted if result is not None else store.report("accepted", ACCEPTED)
+    name = batch_name or f"{tables_dir.rstrip('/')}/log_envelopes.parquet"
+    commit = store.commit_for(name)
+    result = ingest_into_store(store, envelopes_table(spark, tables_dir), commit=commit)
+    rows = result.accepted if result is not None else store.report("accepted", ACCEPTED, commit=commit)
     return rows.select(*ACCEPTED.names)
 
 

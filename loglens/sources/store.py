@@ -136,6 +136,19 @@ class LogStore:
                 st.horizon = (int(h[0]), int(h[1]))
         return st
 
+    def commit_for(self, batch_name: str) -> int:
+        """The commit number of a named batch: assigned (latest + 1) and
+        recorded on the first attempt, the same on every later attempt, so a
+        re-run of the batch finds its own commit."""
+        import hashlib
+
+        rel = f"_batches/{hashlib.sha256(batch_name.encode('utf-8')).hexdigest()}"
+        if self.files.exists(rel):
+            return int(self.files.read_text(rel))
+        commit = self.state().latest + 1
+        self.files.write_text(rel, str(commit))
+        return commit
+
     def is_committed(self, commit: int) -> bool:
         return self.files.exists(f"_commits/{commit:020d}.json")
 
@@ -202,13 +215,19 @@ class LogStore:
             out = out.unionByName(p)
         return out
 
-    def report(self, name: str, struct: T.StructType, state: StoreState | None = None) -> DataFrame:
+    def report(self, name: str, struct: T.StructType, state: StoreState | None = None,
+               commit: int | None = None) -> DataFrame:
+        """A committed ingest report (receipts, rejections, quarantine or
+        accepted), optionally of one commit."""
         st = state or self.state()
         full = T.StructType(list(struct.fields) + [T.StructField("commit", T.LongType())])
         df = self._read(name, full)
         if df is None or st.latest < 0:
             return self.spark.createDataFrame([], struct)
-        return df.where(F.col("commit") <= F.lit(st.latest)).select(*struct.names)
+        df = df.where(F.col("commit") <= F.lit(st.latest))
+        if commit is not None:
+            df = df.where(F.col("commit") == F.lit(commit))
+        return df.select(*struct.names)
 
     # ------------------------------------------------------------ writes
     def _write(self, df: DataFrame, rel: str, commit: int, by_day: bool = False,
