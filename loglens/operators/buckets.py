@@ -7,7 +7,7 @@ task crosses the shuffle, whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import schema
@@ -53,12 +53,12 @@ def count_by_bucket(logs: DataFrame, since, until, bucket: str = "5m",
 def order_buckets(buckets: DataFrame) -> DataFrame:
     """Response order: start ascending, then group by code point, null first.
 
-    A histogram has one row per bucket and group, so its size is bounded by
-    the range over the bucket width times the groups, not by the logs; the
-    unpartitioned window only numbers that small result.
+    A histogram grows with the range over the bucket width times the number
+    of services, so positions come from a distributed rank (range
+    partitioning on the unique (start, group) key), not a one-task window.
     """
+    from loglens.operators.ranking import global_rank
+
     order = [F.col("start").asc(), F.col("group").asc_nulls_first()]
-    return buckets.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
-        "start", "group", "count",
-    )
+    ranked = global_rank(buckets.select("start", "group", "count"), order, "_rank")
+    return ranked.select(F.col("_rank").cast("int").alias("position"), "start", "group", "count")

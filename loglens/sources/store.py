@@ -38,6 +38,9 @@ from loglens.session import prepare_session
 
 _MAX_ID = 2**63 - 1
 
+# A snapshot of the folded commit markers is written every this many commits.
+SNAPSHOT_EVERY = 64
+
 
 class _Files:
     """Small file operations through Hadoop's FileSystem, so the store works
@@ -114,28 +117,44 @@ class LogStore:
 
     # ------------------------------------------------------------ state
     def state(self) -> StoreState:
+        """Fold the commit markers, starting from the latest state snapshot
+        so that a long-lived store does not reread every marker."""
         st = StoreState()
+        start = -1
+        snaps = sorted(n for n in self.files.list_names("_snapshots") if n.endswith(".json"))
+        if snaps:
+            saved = json.loads(self.files.read_text(f"_snapshots/{snaps[-1]}"))
+            st = StoreState(
+                latest=saved["latest"], max_id=saved["max_id"],
+                horizon=tuple(saved["horizon"]) if saved["horizon"] else None,
+                commits=saved["commits"], rewritten=saved["rewritten"],
+                rollup_from=saved["rollup_from"], base_logs=saved["base_logs"],
+                base_counts=saved["base_counts"])
+            start = st.latest
         for name in sorted(self.files.list_names("_commits")):
-            if not name.endswith(".json"):
+            if not name.endswith(".json") or int(name[:-5]) <= start:
                 continue
-            marker = json.loads(self.files.read_text(f"_commits/{name}"))
-            c = int(marker["commit"])
-            st.commits.append(c)
-            st.latest = max(st.latest, c)
-            st.max_id = max(st.max_id, int(marker.get("max_id") or 0))
-            for day, by in (marker.get("rewritten") or {}).items():
-                st.rewritten[day] = max(st.rewritten.get(day, 0), int(by))
-            if "rollup_from" in marker:
-                st.rollup_from = max(st.rollup_from, int(marker["rollup_from"]))
-            if "base_logs" in marker:
-                st.base_logs = marker["base_logs"]
-            if "base_counts" in marker:
-                st.base_counts = marker["base_counts"]
-            h = marker.get("horizon")
-            if h is not None and (st.horizon is None or tuple(h) > st.horizon):
-                st.horizon = (int(h[0]), int(h[1]))
+            self._fold(st, json.loads(self.files.read_text(f"_commits/{name}")))
         return st
 
+    @staticmethod
+    def _fold(st: StoreState, marker: dict) -> None:
+        c = int(marker["commit"])
+        st.commits.append(c)
+        st.latest = max(st.latest, c)
+        st.max_id = max(st.max_id, int(marker.get("max_id") or 0))
+        for day, by in (marker.get("rewritten") or {}).items():
+            st.rewritten[day] = max(st.rewritten.get(day, 0), int(by))
+        if "rollup_from" in marker:
+            st.rollup_from = max(st.rollup_from, int(marker["rollup_from"]))
+        if "base_logs" in marker:
+            st.base_logs = marker["base_logs"]
+        if "base_counts" in marker:
+            st.base_counts = marker["base_counts"]
+        h = marker.get("horizon")
+        if h is not None and (st.horizon is None or tuple(h) > st.horizon):
+            st.horizon = (int(h[0]), int(h[1]))
+
     def commit_for(self, batch_name: str) -> int:
         """The commit number of a named batch: assigned (latest + 1) and
         recorded on the first attempt, the same on every later attempt, so a
@@ -154,6 +173,13 @@ class LogStore:
 
     def _mark(self, commit: int, **info) -> None:
         self.files.write_text(f"_commits/{commit:020d}.json", json.dumps({"commit": commit, **info}))
+        if commit > 0 and commit % SNAPSHOT_EVERY == 0:
+            st = self.state()
+            self.files.write_text(f"_snapshots/{st.latest:020d}.json", json.dumps({
+                "latest": st.latest, "max_id": st.max_id,
+                "horizon": list(st.horizon) if st.horizon else None, "commits": st.commits,
+                "rewritten": st.rewritten, "rollup_from": st.rollup_from,
+                "base_logs": st.base_logs, "base_counts": st.base_counts}))
 
     # ------------------------------------------------------------ reads
     def _read(self, rel: str, struct: T.StructType) -> DataFrame | None:

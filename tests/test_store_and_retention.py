@@ -148,3 +148,17 @@ def test_merged_rollup_is_the_new_state(spark, sf, scratch):
     result = ingest_into_store(store, envelopes_table(spark, sf))
     total = store.minute_counts().agg(F.sum("count")).first()[0]
     assert total == sum(r[3] for r in before) + result.accepted_count
+
+
+def test_state_survives_snapshots(spark, scratch, monkeypatch):
+    from loglens.sources import store as store_module
+
+    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 3)
+    store = LogStore(spark, scratch)
+    store.import_tables(two_rows(spark))
+    keys = [(NOW - dt.timedelta(days=40 - 2 * k), 0) for k in range(8)]
+    store.advance_horizons(keys)
+    st = store.state()
+    assert st.latest == 8 and len(st.commits) == 9 and st.max_id == 2
+    assert store.files.list_names("_snapshots")
+    assert [r["id"] for r in store.logs().collect()] == [2]
