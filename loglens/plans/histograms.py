@@ -224,3 +224,13 @@ FROM r FULL OUTER JOIN w
   ON r.bucket_start = w.bucket_start AND r.service = w.service AND r.level = w.level
 WHERE coalesce(r.c, 0) <> coalesce(w.c, 0)
 """
+
+UNION_ROLLUP_AND_EDGES_SQL = """
+SELECT bucket_start AS "at", service, level, count AS weight FROM minute_counts
+WHERE bucket_start >= TIMESTAMPTZ '2024-01-05 00:14:00+00'
+  AND bucket_start <  TIMESTAMPTZ '2024-01-20 01:53:00+00'
+UNION ALL
+SELECT timestamp AS "at", service, level, CAST(1 AS BIGINT) AS weight FROM log_records
+WHERE (timestamp >= TIMESTAMPTZ '2024-01-05 00:13:30+00' AND timestamp < TIMESTAMPTZ '2024-01-05 00:14:00+00')
+   OR (timestamp >= TIMESTAMPTZ '2024-01-20 01:53:00+00' AND timestamp < TIMESTAMPTZ '2024-01-20 01:53:30+00')
+"""

@@ -151,3 +151,43 @@ SELECT service,
 FROM log_records
 QUALIFY position <= 100
 """
+
+SCAN_LOGS_SQL = f"SELECT {_LOG_COLS} FROM log_records"
+
+BUCKET_TIMESTAMPS_SQL = """
+SELECT id, timezone('UTC', make_timestamp(epoch_us(timestamp) - (epoch_us(timestamp) % 3600000000)))
+         AS bucket_start
+FROM log_records
+"""
+
+FILTER_AFTER_KEY_SQL = f"""
+SELECT {_LOG_COLS} FROM log_records
+WHERE timestamp < TIMESTAMPTZ '2024-01-15 00:00:00+00'
+   OR (timestamp = TIMESTAMPTZ '2024-01-15 00:00:00+00' AND id < 8000)
+"""
+
+RESUME_FROM_CURSOR_SQL = f"""
+WITH anchor AS (SELECT timestamp AS t, id AS i FROM log_records WHERE id = 8000)
+SELECT {', '.join('l.' + c for c in _LOG_COLS.split(', '))}
+FROM log_records l JOIN anchor a ON l.timestamp < a.t OR (l.timestamp = a.t AND l.id < a.i)
+"""
+
+PAGINATE_LOGS_SQL = f"""
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY timestamp DESC, id DESC) AS r, count(*) OVER () AS n, {_LOG_COLS}
+  FROM log_records),
+cursor AS (
+  SELECT rtrim(replace(replace(to_base64(encode(CAST(id AS VARCHAR))), '+', '-'), '/', '_'), '=') AS c
+  FROM ranked WHERE r = 100 AND n > 100)
+SELECT CAST(r AS INTEGER) AS position, {_LOG_COLS}, (SELECT c FROM cursor) AS next_cursor
+FROM ranked WHERE r <= 100
+"""
+
+WALK_ALL_PAGES_SQL = """
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY timestamp DESC, id DESC) AS r, id, timestamp, level, service, message
+  FROM log_records)
+SELECT CAST((r - 1) // 100 + 1 AS INTEGER) AS page, CAST((r - 1) % 100 + 1 AS INTEGER) AS position,
+       id, timestamp, level, service, message
+FROM ranked
+"""

@@ -81,3 +81,17 @@ SELECT CAST(row_number() OVER (ORDER BY timestamp, id) AS INTEGER) AS position,
 FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00'
 QUALIFY position <= 5000
 """
+
+REMOVE_EXPIRED_BATCH_SQL = """
+WITH chosen AS (
+  SELECT id FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00'
+  ORDER BY timestamp, id LIMIT 5000)
+SELECT id, timestamp, level, service, message, attributes FROM log_records
+WHERE id NOT IN (SELECT id FROM chosen)
+"""
+
+EXPIRE_IN_BATCHES_SQL = """
+SELECT id, timestamp,
+       CAST(ceil(row_number() OVER (ORDER BY timestamp, id) / 5000.0) AS INTEGER) AS round
+FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00'
+"""

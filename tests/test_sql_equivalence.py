@@ -32,6 +32,15 @@ CASES = [
     (logs.latest_logs_per_service, logs.LATEST_LOGS_PER_SERVICE_SQL),
     (retention.oldest_expired_logs, retention.OLDEST_EXPIRED_LOGS_SQL),
     (retention.expire_logs, retention.EXPIRE_LOGS_SQL),
+    (retention.remove_expired_batch, retention.REMOVE_EXPIRED_BATCH_SQL),
+    (retention.expire_in_batches, retention.EXPIRE_IN_BATCHES_SQL),
+    (logs.scan_logs, logs.SCAN_LOGS_SQL),
+    (logs.bucket_timestamps, logs.BUCKET_TIMESTAMPS_SQL),
+    (logs.filter_after_key, logs.FILTER_AFTER_KEY_SQL),
+    (logs.resume_from_cursor, logs.RESUME_FROM_CURSOR_SQL),
+    (logs.paginate_logs, logs.PAGINATE_LOGS_SQL),
+    (logs.walk_all_pages, logs.WALK_ALL_PAGES_SQL),
+    (histograms.union_rollup_and_edges, histograms.UNION_ROLLUP_AND_EDGES_SQL),
 ]
 
 
