@@ -196,8 +196,13 @@ class LogStore:
             (F.col("timestamp") >= F.lit(h_ts))
             & ((F.col("timestamp") > F.lit(h_ts)) | (F.col("id") > F.lit(st.horizon[1]))))
 
-    def logs(self, state: StoreState | None = None) -> DataFrame:
-        """Committed log rows after the retention horizon."""
+    def logs(self, state: StoreState | None = None, since: dt.datetime | None = None,
+             until: dt.datetime | None = None) -> DataFrame:
+        """Committed log rows after the retention horizon.
+
+        ``since``/``until`` (optional, half-open) also prune the store's day
+        folders, which a timestamp predicate alone cannot do.
+        """
         from loglens.sources.tables import read_logs
 
         st = state or self.state()
@@ -214,12 +219,20 @@ class LogStore:
             if st.horizon is not None:
                 h_day = from_epoch_micros(st.horizon[0]).strftime("%Y-%m-%d")
                 df = df.where(F.col("day") >= F.lit(h_day))
+            if since is not None:
+                df = df.where(F.col("day") >= F.lit(since.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")))
+            if until is not None:
+                df = df.where(F.col("day") <= F.lit(until.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")))
             parts.append(self._after_horizon(df, st).select(*schema.LOG_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], schema.LOGS)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        if since is not None:
+            out = out.where(F.col("timestamp") >= F.lit(since))
+        if until is not None:
+            out = out.where(F.col("timestamp") < F.lit(until))
         return out
 
     def minute_counts(self, state: StoreState | None = None) -> DataFrame:

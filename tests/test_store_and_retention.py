@@ -162,3 +162,15 @@ def test_state_survives_snapshots(spark, scratch, monkeypatch):
     assert st.latest == 8 and len(st.commits) == 9 and st.max_id == 2
     assert store.files.list_names("_snapshots")
     assert [r["id"] for r in store.logs().collect()] == [2]
+
+
+def test_store_reads_prune_days(spark, scratch):
+    store = LogStore(spark, scratch)
+    rows = [(i, NOW - dt.timedelta(days=i), "info", "s", f"m{i}", {}) for i in range(1, 6)]
+    store.import_tables(spark.createDataFrame(rows, schema.LOGS))
+    since, until = NOW - dt.timedelta(days=3, hours=1), NOW - dt.timedelta(days=1, hours=1)
+    df = store.logs(since=since, until=until)
+    assert sorted(r["id"] for r in df.collect()) == [2, 3]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
