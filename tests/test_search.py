@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens import schema
+from loglens.functions.cursor import encode_cursor_value
 from loglens.operators import filters, search
 from loglens.plans import logs as log_jobs
 from tests.conftest import NOW
@@ -49,7 +50,8 @@ def test_two_pages_with_cursor(three):
     page1 = search.paginate_logs(three, 2, service="svc").collect()
     assert [r["id"] for r in page1] == [3, 2]
     cursor = page1[0]["next_cursor"]
-    assert cursor == base64.urlsafe_b64encode(b"2").decode().rstrip("=")
+    assert cursor == base64.urlsafe_b64encode(b"2").decode().rstrip("=") == encode_cursor_value(2)
+    assert encode_cursor_value(123) == "MTIz"
     page2 = search.paginate_logs(three, 2, cursor=2, service="svc").collect()
     assert [r["id"] for r in page2] == [1] and page2[0]["next_cursor"] is None
 
