@@ -58,12 +58,12 @@ def expire_in_batches(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     store = attached_store(spark, tables_dir, store_dir)
     rounds = retention.expiry_rounds(store.logs(), cutoff, batch_size)
     total = rounds.agg(F.max("_rank")).first()[0] or 0
-    # One row per round: its last removed key (rounds, not rows, reach the
-    # driver, and each becomes one commit).
+    # One row per round: its last removed key. Rounds, not rows, reach the
+    # driver, streamed a partition at a time; each becomes one commit.
     ends = rounds.where((F.pmod(F.col("_rank"), F.lit(batch_size)) == 0)
                         | (F.col("_rank") == F.lit(total))) \
-        .select("round", "timestamp", "id").orderBy("round").collect()
-    store.advance_horizons([(row["timestamp"], row["id"]) for row in ends])
+        .select("round", "timestamp", "id").orderBy("round").toLocalIterator()
+    store.advance_horizons((row["timestamp"], row["id"]) for row in ends)
     store.compact()
     return rounds.select("id", "timestamp", "round")
 

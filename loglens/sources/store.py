@@ -342,7 +342,7 @@ class LogStore:
             self._mark(c, kind="retention", horizon=list(new))
         return c
 
-    def advance_horizons(self, keys: list) -> list[int]:
+    def advance_horizons(self, keys) -> list[int]:
         """Commit several horizons in order, one commit each, reading the
         store's state once: a sequence of retention rounds."""
         st = self.state()
