@@ -174,3 +174,34 @@ def test_store_reads_prune_days(spark, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_stream_crash_before_marker_then_restart(spark, sf, scratch, monkeypatch):
+    from loglens.streaming.jobs import start_ingest_stream
+
+    store = LogStore(spark, scratch + "/store")
+    checkpoint = scratch + "/store/_stream_checkpoint"
+    real_mark = LogStore._mark
+    calls = {"n": 0}
+
+    def crash_on_ingest(self, commit, **info):
+        if info.get("kind") == "ingest" and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("stopped between the data and its marker")
+        return real_mark(self, commit, **info)
+
+    monkeypatch.setattr(LogStore, "_mark", crash_on_ingest)
+    query = start_ingest_stream(spark, f"{sf}/log_envelopes.parquet*", store, checkpoint)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert store.logs().count() == 0  # written rows without a marker stay invisible
+    monkeypatch.setattr(LogStore, "_mark", real_mark)
+    start_ingest_stream(spark, f"{sf}/log_envelopes.parquet*", store, checkpoint).awaitTermination()
+    expected = ingest_jobs.normalize_logs(spark, sf).count()
+    assert store.logs().count() == expected
+    assert store.minute_counts().agg(F.sum("count")).first()[0] == expected
+    assert store.report("receipts", schema.T.StructType([
+        schema.T.StructField("request_id", schema.T.StringType())])).count() == \
+        envelopes_table(spark, sf).count()
