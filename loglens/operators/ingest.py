@@ -50,16 +50,29 @@ def quarantine_bad_batches(envelopes: DataFrame) -> DataFrame:
         "request_id", "received_at", "body", F.lit(schema.INVALID_BODY).alias("reason"))
 
 
-def explode_entries(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+def explode_entries(parsed: DataFrame, keep_empty: bool = False, with_raw: bool = False) -> DataFrame:
     """One row per element of each logs array with its zero-based index.
 
     With ``keep_empty`` a body with no entries (quarantined or an empty
     array) keeps one row with null index, so per-request reports see it.
+    With ``with_raw`` each row also gets ``raw``, the element's JSON text
+    from a string-typed parse of the body, made once per body and zipped
+    with the entries before exploding (see ``with_entry_text``).
     """
     gen = F.posexplode_outer if keep_empty else F.posexplode
-    cols = [c for c in parsed.columns if c != "entries"]
-    return parsed.select(*cols, gen("entries").alias("index", "entry")).withColumn(
-        "index", F.col("index").cast("int"))
+    cols = [c for c in parsed.columns if c not in ("entries", "_raw")]
+    if not with_raw:
+        return parsed.select(*cols, gen("entries").alias("index", "entry")).withColumn(
+            "index", F.col("index").cast("int"))
+    raw = F.from_json(F.col("body"), "struct<logs: array<string>>").getField("logs")
+    aligned = F.when(F.col("entries").isNotNull() & (F.size(raw) == F.size("entries")), raw) \
+        .otherwise(F.array_repeat(F.lit(None).cast("string"), F.coalesce(F.size("entries"), F.lit(0))))
+    staged = parsed.withColumn("_raw", aligned)
+    zipped = F.when(F.col("entries").isNotNull(), F.arrays_zip(F.col("entries"), F.col("_raw")))
+    out = staged.select(*cols, gen(zipped).alias("index", "_pair"))
+    return out.select(*cols, F.col("index").cast("int").alias("index"),
+                      F.col("_pair").getField("entries").alias("entry"),
+                      F.col("_pair").getField("_raw").alias("raw"))
 
 
 _SCALAR_TYPES = ("STRING", "BOOLEAN", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -163,7 +176,7 @@ def typed_attribute_text(s: Column) -> Column:
 
 
 def validated_entries(envelopes: DataFrame, keep_empty: bool = False,
-                      keep_body: bool = False) -> DataFrame:
+                      keep_body: bool = False, with_raw: bool = False) -> DataFrame:
     """Every entry with its ``reason`` and, when valid, its stored columns.
 
     Columns: request_id, received_at, index, quarantined, body (the body of
@@ -171,14 +184,14 @@ def validated_entries(envelopes: DataFrame, keep_empty: bool = False,
     timestamp, level, service, message, attributes.
     """
     parsed = parse_envelopes(envelopes).withColumn("quarantined", F.col("entries").isNull())
-    rows = with_entry_columns(explode_entries(parsed, keep_empty))
+    rows = with_entry_columns(explode_entries(parsed, keep_empty, with_raw))
     reason = F.when(F.col("entry").isNotNull(), rejection_reason(F.col("received_at")))
     rows = rows.withColumn("reason", reason)
     valid = F.col("reason").isNull() & F.col("index").isNotNull()
     return rows.select(
         "request_id", "received_at", "index", "quarantined",
         (F.col("body") if keep_body else F.when(F.col("quarantined"), F.col("body"))).alias("body"),
-        "reason", "entry",
+        "reason", "entry", *(["raw"] if with_raw else []),
         F.when(valid, F.col("_ts")).alias("timestamp"),
         F.when(valid, F.col("_t_level")).alias("level"),
         F.when(valid, F.col("_t_service")).alias("service"),
@@ -192,19 +205,18 @@ def with_entry_text(entries: DataFrame) -> DataFrame:
 
     VARIANT normalises numbers (3.0 becomes 3), so numbers, booleans,
     objects and arrays take their text from a string-typed parse of the same
-    body, aligned by index; strings and null are rendered from the VARIANT.
-    ``entries`` needs body, index and entry.
+    body (``raw``, from ``explode_entries(..., with_raw=True)``); strings and
+    null are rendered from the VARIANT.
     """
-    raw = F.from_json(F.col("body"), "struct<logs: array<string>>")
     e = F.col("entry")
     kind = F.schema_of_variant(e)
     text = (
         F.when(e.isNull(), F.lit(None).cast("string"))
         .when(kind == "STRING", F.to_json(e))
         .when(kind == "VOID", F.lit("null"))
-        .otherwise(F.try_element_at(raw.getField("logs"), F.col("index") + 1))
+        .otherwise(F.col("raw"))
     )
-    return entries.withColumn("entry_text", text)
+    return entries.withColumn("entry_text", text).drop("raw")
 
 
 def split_valid_rejected(envelopes: DataFrame) -> DataFrame:

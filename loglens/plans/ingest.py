@@ -51,7 +51,7 @@ def prepare_batch(envelopes: DataFrame, partitions: int | None = None) -> DataFr
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = envelopes.select("request_id", "received_at", "body") \
         .repartitionByRange(n, *arrival_order()).sortWithinPartitions(*arrival_order())
-    entries = validated_entries(ordered, keep_empty=True, keep_body=True)
+    entries = validated_entries(ordered, keep_empty=True, keep_body=True, with_raw=True)
     entries = with_entry_text(entries).withColumn(
         "entry_text", F.when(F.col("reason").isNotNull(), F.col("entry_text"))
     ).withColumn("body", F.when(F.col("quarantined"), F.col("body"))).drop("entry")

@@ -14,13 +14,14 @@ from loglens.sources.store import LogStore, attached_store
 from loglens.sources.tables import envelopes_table, logs_table
 
 
-def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.explode_entries(ingest.parse_envelopes(envelopes_table(spark, tables_dir)))
+def _entries(spark: SparkSession, tables_dir: str, with_raw: bool = False) -> DataFrame:
+    return ingest.explode_entries(ingest.parse_envelopes(envelopes_table(spark, tables_dir)),
+                                  with_raw=with_raw)
 
 
 def read_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per logs-array element with its index and JSON text."""
-    rows = ingest.with_entry_text(_entries(spark, tables_dir))
+    rows = ingest.with_entry_text(_entries(spark, tables_dir, with_raw=True))
     return rows.select("request_id", "received_at", "index", F.col("entry_text").alias("entry"))
 
 

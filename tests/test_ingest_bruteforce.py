@@ -136,3 +136,24 @@ def test_stored_shape_matches(spark, sf, expected):
         have = got[key]
         assert have[0].astimezone(dt.timezone.utc) == want[0].astimezone(dt.timezone.utc), key
         assert have[1:] == want[1:], key
+
+
+def _typed(v):
+    """A JSON value with its number kind kept: 3 and 3.0 differ."""
+    if isinstance(v, dict):
+        return ("object", tuple(sorted((k, _typed(x)) for k, x in v.items())))
+    if isinstance(v, list):
+        return ("array", tuple(_typed(x) for x in v))
+    return (type(v).__name__, v)
+
+
+def test_entry_text_matches(spark, sf, data_root):
+    table = pq.read_table(os.path.join(data_root, "sf0.01", "log_envelopes.parquet")).to_pylist()
+    want = {}
+    for row in table:
+        entries = parse_body(row["body"])
+        for i, e in enumerate(entries or []):
+            want[(row["request_id"], i)] = _typed(e)
+    got = {(r["request_id"], r["index"]): _typed(json.loads(r["entry"]))
+           for r in ingest_jobs.read_log_batches(spark, sf).collect()}
+    assert got == want
