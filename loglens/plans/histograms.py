@@ -53,6 +53,17 @@ def error_counts_by_service_hourly(spark: SparkSession, tables_dir: str) -> Data
                         "service").agg(F.count(F.lit(1)).alias("count"))
 
 
+def error_rate_by_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and exact service: all logs, errors, and the error share.
+
+    One groupBy with conditional counts, aggregated partially in each task.
+    """
+    logs = logs_table(spark, tables_dir)
+    per = logs.groupBy(floor_to_width(F.col("timestamp"), bucket_width_ms("1d")).alias("day"), "service").agg(
+        F.count(F.lit(1)).alias("logs"), F.count_if(F.col("level") == "error").alias("errors"))
+    return per.withColumn("error_rate", F.col("errors") / F.col("logs"))
+
+
 def aggregate_logs(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE, until=DEFAULT_UNTIL,
                    bucket: str = "5m", group_by="service", **flt) -> DataFrame:
     return rollup.aggregate_logs(logs_table(spark, tables_dir), minute_counts_table(spark, tables_dir),
@@ -234,3 +245,10 @@ SELECT timestamp AS "at", service, level, CAST(1 AS BIGINT) AS weight FROM log_r
 WHERE (timestamp >= TIMESTAMPTZ '2024-01-05 00:13:30+00' AND timestamp < TIMESTAMPTZ '2024-01-05 00:14:00+00')
    OR (timestamp >= TIMESTAMPTZ '2024-01-20 01:53:00+00' AND timestamp < TIMESTAMPTZ '2024-01-20 01:53:30+00')
 """
+
+ERROR_RATE_BY_SERVICE_DAILY_SQL = f"""
+SELECT {_bucket_sql('timestamp', 86_400_000)} AS day, service, CAST(count(*) AS BIGINT) AS logs,
+       CAST(count(*) FILTER (WHERE level = 'error') AS BIGINT) AS errors,
+       count(*) FILTER (WHERE level = 'error') / count(*) AS error_rate
+FROM log_records GROUP BY ALL
+"""

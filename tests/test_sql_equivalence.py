@@ -41,6 +41,7 @@ CASES = [
     (logs.paginate_logs, logs.PAGINATE_LOGS_SQL),
     (logs.walk_all_pages, logs.WALK_ALL_PAGES_SQL),
     (histograms.union_rollup_and_edges, histograms.UNION_ROLLUP_AND_EDGES_SQL),
+    (histograms.error_rate_by_service_daily, histograms.ERROR_RATE_BY_SERVICE_DAILY_SQL),
 ]
 
 
