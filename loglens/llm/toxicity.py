@@ -37,7 +37,7 @@ class FtrlModel:
     exceeds it, so the model that tasks receive stays small.
     """
 
-    def __init__(self, rate: float = 0.1, smoothing: float = 1.0, l1: float = 1.0, l2: float = 1.0):
+    def __init__(self, rate: float = 3.0, smoothing: float = 1.0, l1: float = 12.0, l2: float = 1.0):
         self.rate, self.smoothing, self.l1, self.l2 = rate, smoothing, l1, l2
         self.pull, self.seen = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
 
@@ -63,7 +63,7 @@ class FtrlModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                 label: str = "toxic", max_examples: int = 8_000, passes: int = 8,
+                 label: str = "toxic", max_examples: int = 8_000, passes: int = 5,
                  seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Weights learned from at most ``max_examples`` labelled documents.
 

@@ -82,10 +82,10 @@ def _take_record(stream: bytearray) -> tuple[dict[str, str], bytes] | None:
 
 
 def _fields(archive: str, headers: dict[str, str], content: bytes) -> tuple:
-    """A row of ``_RECORD``; an HTTP message's headers are cut off its payload."""
+    """A row of ``_RECORD``; a response's HTTP headers are cut off its payload."""
     identifier = lambda name: headers[name].strip("<>") if name in headers else None
     length, digest = None, headers.get("warc-payload-digest", "").rpartition(":")[2] or None
-    if headers.get("content-type", "").startswith("application/http"):
+    if headers.get("warc-type") in ("response", "revisit") and headers.get("content-type", "").startswith("application/http"):
         head, _, content = content.partition(b"\r\n\r\n")
         for line in head.lower().split(b"\r\n"):
             if line.startswith(b"content-length:"):
