@@ -16,47 +16,76 @@ from loglens.llm.hashing import mix
 _GRAM = 32
 _PIECE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``_GRAM`` bytes at each position, by doubling."""
-    hashes, size = mix(data.astype(np.uint64) + _ODD), 1
+    hashes, size = _OF_BYTE[data], 1
     while size < _GRAM:
-        hashes = (hashes[:-size] * _ODD) ^ (hashes[size:] >> np.uint64(7)) ^ (hashes[size:] << np.uint64(57))
+        hashes = hashes[:-size] * (_ODD + np.uint64(2 * size)) + hashes[size:]
         size *= 2
-    return mix(hashes)
+    return (hashes ^ (hashes >> np.uint64(31))) * _ODD
 
 
-def anchored_segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut the starts of all ``length``-byte strings of a text into segments.
+def _in_pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Texts as (number, offset, bytes), long ones in overlapping parts, about a megabyte at a time."""
+    batch, size = [], 0
+    for number, text in enumerate(texts):
+        for offset in range(0, len(text) - length + 1, _PIECE):
+            batch.append((number, offset, text[offset:offset + _PIECE + length - 1]))
+            size += len(batch[-1][2])
+            if size >= _PIECE:
+                yield batch
+                batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def anchored_segments(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut the starts of all ``length``-byte strings of each text into segments.
 
     The strings that start in a segment have the same anchor: the short gram
     with the smallest hash in them. Equal strings have equal anchors wherever
-    they stand. Yields anchors, hashes of the segments' bytes, starts, counts.
+    they stand. Yields text numbers, anchors, hashes of the segments' bytes,
+    starts and counts.
     """
-    whole, span = np.frombuffer(text, np.uint8), length - _GRAM + 1
-    for offset in range(0, len(whole) - length + 1, _PIECE):
-        data = whole[offset:offset + _PIECE + length - 1]
-        grams = _gram_hashes(data)
+    span, low = length - _GRAM + 1, np.uint64(4 * _PIECE - 1)
+    for batch in _in_pieces(texts, length):
+        numbers, offsets, parts = zip(*batch)
+        sizes = np.array([len(p) for p in parts])
+        begins, grams = np.cumsum(sizes) - sizes, _gram_hashes(np.frombuffer(b"".join(parts), np.uint8))
         # Smallest hash, then smallest position, in each run of ``span`` grams.
-        keys = (grams & ~np.uint64(2 * _PIECE - 1)) | np.arange(len(grams), dtype=np.uint64)
-        rows = np.pad(keys, (0, -len(keys) % span), constant_values=np.uint64(2**64 - 1)).reshape(-1, span)
+        keys = np.full(len(grams) + -len(grams) % span, np.uint64(2**64 - 1))
+        keys[:len(grams)] = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
+        rows = keys.reshape(-1, span)
         ahead = np.minimum.accumulate(rows, axis=1).ravel()
         behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        count = len(data) - length + 1
-        place = (np.minimum(behind[:count], ahead[span - 1:span - 1 + count]) & np.uint64(2 * _PIECE - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(place, prepend=-1))
-        counts = np.diff(starts, append=count)
-        yield grams[place[starts]], _range_hashes(data, starts, counts + length - 1), starts + offset, counts
-
-
-def _range_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hashes of ranges of ``data`` that do not depend on where the ranges are."""
-    powers = np.cumprod(np.full(lengths.max(), _ODD))
-    begins = np.cumsum(lengths) - lengths
-    offsets = np.arange(lengths.sum()) - np.repeat(begins, lengths)
-    values = mix(data.astype(np.uint64) + np.uint64(1))[np.repeat(starts, lengths) + offsets]
-    return mix(np.add.reduceat(values * powers[offsets], begins) + lengths.astype(np.uint64))
+        count = len(grams) - span + 1
+        place = (np.minimum(behind[:count], ahead[span - 1:span - 1 + count]) & low).astype(np.int64)
+        # A segment ends where the anchor changes or no whole string of the text is left.
+        breaks = np.zeros(count + 1, bool)
+        breaks[1:-1] = place[1:] != place[:-1]
+        breaks[begins] = breaks[begins + sizes - length + 1] = breaks[-1] = True
+        edges = np.flatnonzero(breaks)
+        starts, counts = edges[:-1], np.diff(edges)
+        part = np.searchsorted(begins, starts, side="right") - 1
+        whole = starts < (begins + sizes - length + 1)[part]
+        starts, counts, part = starts[whole], counts[whole], part[whole]
+        yield (np.array(numbers)[part], grams[place[starts]], _range_hashes(grams, starts, counts + length - 1),
+               starts - begins[part] + np.array(offsets)[part], counts)
+
+
+def _range_hashes(grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges that do not depend on where these are.
+
+    A range is covered by the grams at every ``_GRAM`` bytes and its last gram.
+    """
+    total = mix(grams[starts + lengths - _GRAM] + lengths.astype(np.uint64))
+    for step in range(0, int(lengths.max()) - _GRAM + 1, _GRAM):
+        within = lengths >= step + _GRAM
+        total = np.where(within, mix(total * _ODD + grams[np.where(within, starts + step, 0)]), total)
+    return total
 
 
 def longest_factor_reaches(pieces: list[bytes], length: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -68,22 +97,35 @@ def longest_factor_reaches(pieces: list[bytes], length: int) -> tuple[list[np.nd
     equal ones. The next larger position gives the later match alike. Returns
     two flags for each start of a whole string, piece by piece.
     """
-    text = np.frombuffer(b"".join(pieces), np.uint8)
-    rank, depth = text.astype(np.int64), 1
-    while depth < length:
+    text = np.frombuffer(b"".join(pieces) + bytes(8), np.uint8).astype(np.int64)
+    # The first seven bytes as one number, then twice as many bytes each time.
+    key = sum(text[i:len(text) - 8 + i] << (8 * (6 - i)) for i in range(7))
+    rank, open_, depth = np.zeros(len(key), np.int64), np.arange(len(key)), 7
+    while True:
+        # A rank is the number of suffixes that sort before; suffixes with a rank of their own are done.
+        order = np.argsort(key if depth == 7 else rank[open_] * (len(rank) + 1) + key)
+        places, before, key = np.arange(len(order)), rank[open_][order], key[order]
+        old = np.diff(before, prepend=-1) != 0
+        new = old | (np.diff(key, prepend=-1) != 0)
+        first = np.maximum.accumulate(np.where(new, places, 0))
+        rank[open_[order]] = before + first - np.maximum.accumulate(np.where(old, places, 0))
+        shared = ~(new & np.append(new[1:], True))
+        open_ = np.sort(open_[order[shared]])
+        if depth >= length or not len(open_):
+            break
         step = min(depth, length - depth)
-        following = np.zeros_like(rank)
-        following[:-step or None] = rank[step:] + 1
-        _, rank = np.unique(rank * (following.max() + 1) + following, return_inverse=True)
+        key = np.where(open_ + step < len(rank), rank[np.minimum(open_ + step, len(rank) - 1)] + 1, 0)
         depth += step
     counts = np.array([len(p) - length + 1 for p in pieces])
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
-    starts = np.concatenate([b + np.arange(n) for b, n in zip(begins, counts)])
-    order = np.lexsort((starts, rank[starts]))
-    equal = rank[starts][order][1:] == rank[starts][order][:-1]
-    earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[order[1:][equal]] = True
-    later[order[:-1][equal]] = True
+    place = np.full(len(rank), -1)  # of whole strings among the flags
+    place[np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())] = np.arange(counts.sum())
+    starts = open_[place[open_] >= 0]
+    order = starts[np.argsort(rank[starts] * len(rank) + starts)]
+    equal = rank[order][1:] == rank[order][:-1]
+    earlier, later = np.zeros(counts.sum(), bool), np.zeros(counts.sum(), bool)
+    earlier[place[order[1:][equal]]] = True
+    later[place[order[:-1][equal]]] = True
     cuts = np.cumsum(counts)[:-1]
     return np.split(earlier, cuts), np.split(later, cuts)
 
@@ -113,12 +155,14 @@ def find_repeats(documents: DataFrame, length: int = 200, keep_first: bool = Tru
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, value in zip(batch.column(0), batch.column(1)):
-                for anchors, contents, starts, counts in anchored_segments(value.as_py() or b"", length):
+            for begin in range(0, batch.num_rows, 256):
+                part = batch.slice(begin, 256)
+                nodes = part.column(0).to_numpy()
+                values = [value or b"" for value in part.column(1).to_pylist()]
+                for numbers, anchors, contents, starts, counts in anchored_segments(values, length):
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64)),
-                        pa.array(np.full(len(starts), node.as_py())), pa.array(starts), pa.array(counts.astype(np.int32))],
-                        names=["anchor", "content", "node", "start", "n"])
+                        pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(nodes[numbers]),
+                        pa.array(starts), pa.array(counts.astype(np.int32))], names=["anchor", "content", "node", "start", "n"])
 
     segments = texts.mapInArrow(cut, "anchor long, content long, node long, start long, n int")
     met = segments.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -143,7 +187,7 @@ def find_repeats(documents: DataFrame, length: int = 200, keep_first: bool = Tru
         rows = chain.from_iterable(zip(*(b.column(c).to_pylist() for c in ("anchor", "node", "start", "bytes"))) for b in batches)
         waiting, size = [], 0
         for group in chain((list(g) for _, g in groupby(rows, key=lambda row: row[0])), [None]):
-            if waiting and (group is None or size > 1_000_000):
+            if waiting and (group is None or size > 150_000):
                 found = []
                 for (_, node, start, _), earlier, later in zip(waiting, *longest_factor_reaches([r[3] for r in waiting], length)):
                     hits = np.flatnonzero(earlier if keep_first else earlier | later)
@@ -170,7 +214,7 @@ def find_repeats(documents: DataFrame, length: int = 200, keep_first: bool = Tru
 def _string_hashes(data: bytes, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each start of a whole string."""
     starts = np.arange(len(data) - length + 1)
-    return _range_hashes(np.frombuffer(data, np.uint8), starts, np.full(len(starts), length)).view(np.int64)
+    return _range_hashes(_gram_hashes(np.frombuffer(data, np.uint8)), starts, np.full(len(starts), length)).view(np.int64)
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True, text: str = "text",
