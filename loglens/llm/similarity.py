@@ -10,7 +10,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.columns import with_computed
@@ -188,33 +188,46 @@ def group_similar(documents: DataFrame, similarity: Fraction = Fraction(8, 10),
     and null texts, are linked with nothing. Rows that share a key count as one
     document; rows without a key get no component.
 
-    Equal sets are reduced to one. Sets with a signature in common form
-    clusters, which hold all links, and each cluster is searched in a task. A
+    Sets with a signature in common form clusters, which hold all links. Equal
+    sets are reduced to one, and each cluster is searched in a task. A
     cluster of more than ``block_rows`` sets is searched in blocks that share
     some sets; only sets that then stand outside its largest group are
     compared with all blocks.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, text, shingle))
-    sets = with_computed(
-        documents.select(F.col(key).cast("long").alias("node"), text), F.col(text),
-        "n_shingles long, digest binary, signatures array<long>", lambda data: _describe(data, shingle, similarity, frequent.value)
-    ).drop(text).checkpoint()
-    distinct = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.first("signatures").alias("signatures"))
-    posted = distinct.where("node is not null").select("node", F.explode("signatures").alias("signature"))
-    leaders = posted.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
-    near = posted.join(leaders.drop("last"), "signature").where("node != leader").select("node", "leader")
-    clusters = connected_components(near)
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("node", "cluster")
-    links = _links_of_clusters(documents.select(F.col(key).cast("long").alias("node"), text), clusters, text, shingle, similarity, block_rows)
+    texts = documents.select(F.col(key).cast("long").alias("node"), text)
+    sets = with_computed(texts, F.col(text), "n_shingles long, digest binary", lambda data: _describe(data, shingle)).drop(text).checkpoint()
+    distinct = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
+    # Sets that share a signature are linked one to the next, so a group of any size takes no memory.
+    following = Window.partitionBy("signature").orderBy("node")
+    near = _signatures(texts, text, shingle, similarity).select("node", F.lag("node").over(following).alias("before"))
+    clusters = connected_components(near.where("before != node").distinct())
+    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("node", "cluster").join(distinct, "node")
+    links = _links_of_clusters(texts, clusters.select("node", "cluster"), text, shingle, similarity, block_rows)
     components = connected_components(links)
-    return sets.drop("signatures").join(distinct.select("digest", F.col("node").alias("first")), "digest", "left").join(
+    return sets.join(distinct.select("digest", F.col("node").alias("first")), "digest", "left").join(
         components.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("node").alias(key), "n_shingles", F.coalesce("component", "first", "node").alias("component_id"))
 
 
-def _describe(data: bytes | None, shingle: int, similarity: Fraction, frequent: np.ndarray) -> tuple:
+def _describe(data: bytes | None, shingle: int) -> tuple[int, bytes]:
     shingles = shingles_of(data, shingle)
-    return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(), signatures_of(shingles, similarity, frequent)
+    return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _signatures(texts: DataFrame, text: str, shingle: int, similarity: Fraction) -> DataFrame:
+    """``signature`` and ``node``: a row for each signature of each text."""
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, text, shingle))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [signatures_of(shingles_of(value.as_py(), shingle), similarity, frequent.value) for value in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)), pa.array(np.repeat(part.column(0).to_numpy(), [len(f) for f in found]))],
+                    names=["signature", "node"])
+
+    return texts.where("node is not null").select("node", F.col(text).cast("binary")).mapInArrow(run, "signature long, node long")
 
 
 def _links_of_clusters(texts: DataFrame, clusters: DataFrame, text: str, shingle: int, similarity: Fraction,
