@@ -81,17 +81,16 @@ def ingest_batch(envelopes: DataFrame, base_id: int, batch_id: int = 0,
         accepted_count=accepted_count, max_id=int(base_id) + accepted_count)
 
 
-def ingest_into_store(store, envelopes: DataFrame, commit: int | None = None,
+def ingest_into_store(store, envelopes: DataFrame, batch: str | None = None,
                       partitions: int | None = None) -> IngestResult | None:
-    """Ingest ``envelopes`` as one store commit; None when that commit is
-    already in (a re-run of a finished batch changes nothing)."""
+    """Ingest ``envelopes`` as one store commit; None when the batch of this
+    name is already in (a re-run of a finished batch changes nothing)."""
     st = store.state()
-    c = st.latest + 1 if commit is None else commit
-    if store.is_committed(c):
+    if batch is not None and batch in st.batches:
         return None
-    result = ingest_batch(envelopes, st.max_id, c, partitions)
+    result = ingest_batch(envelopes, st.max_id, st.latest + 1, partitions)
     store.commit_batch(
-        c, result.accepted, result.minute_counts, result.max_id,
+        batch, result.accepted, result.minute_counts, st.max_id, result.max_id,
         reports={"receipts": result.receipts, "rejections": result.rejections,
                  "quarantine": result.quarantine,
                  "accepted": result.accepted})

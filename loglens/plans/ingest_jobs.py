@@ -117,13 +117,12 @@ def ingest_log_batches(spark: SparkSession, tables_dir: str, store_dir: str | No
 
     The batch is known by ``batch_name`` (default: the envelope table's
     path). Running it again on the same store, after a stop at any point,
-    reuses its commit number: a finished batch is skipped and an unfinished
-    one is redone in place, so every table ends as after one run."""
+    skips a finished batch and redoes an unfinished one, whose half-written
+    rows are never read, so every table ends as after one run."""
     store = attached_store(spark, tables_dir, store_dir)
     name = batch_name or f"{tables_dir.rstrip('/')}/log_envelopes.parquet"
-    commit = store.commit_for(name)
-    result = ingest_into_store(store, envelopes_table(spark, tables_dir), commit=commit)
-    rows = result.accepted if result is not None else store.report("accepted", ACCEPTED, commit=commit)
+    result = ingest_into_store(store, envelopes_table(spark, tables_dir), batch=name)
+    rows = result.accepted if result is not None else store.report("accepted", ACCEPTED, batch=name)
     return rows.select(*ACCEPTED.names)
 
 

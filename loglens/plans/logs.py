@@ -45,13 +45,8 @@ def search_message(spark: SparkSession, tables_dir: str, q: str = "declined") ->
 
 
 def filter_combined(spark: SparkSession, tables_dir: str, **flt) -> DataFrame:
-    """Any subset of service, level, since, until, attributes and q.
-
-    With no arguments: errors of order-gateway in the default range whose
-    message mentions 'declined'."""
-    if not flt:
-        flt = dict(service="order-gateway", level="error", since=DEFAULT_SINCE,
-                   until=DEFAULT_UNTIL, q="declined")
+    """Any subset of service, level, since, until, attributes and q; with
+    none of them, every row."""
     return filters.filter_logs(logs_table(spark, tables_dir), **flt)
 
 
@@ -129,13 +124,7 @@ SEARCH_MESSAGE_SQL = f"""
 SELECT {_LOG_COLS} FROM log_records WHERE contains(lower(message), 'declined')
 """
 
-FILTER_COMBINED_SQL = f"""
-SELECT {_LOG_COLS} FROM log_records
-WHERE service = 'order-gateway' AND level = 'error'
-  AND timestamp >= TIMESTAMPTZ '2024-01-05 00:13:30+00'
-  AND timestamp <  TIMESTAMPTZ '2024-01-20 01:53:30+00'
-  AND contains(lower(message), 'declined')
-"""
+FILTER_COMBINED_SQL = f"SELECT {_LOG_COLS} FROM log_records"
 
 LATEST_LOGS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, id DESC) AS INTEGER) AS position, {_LOG_COLS}

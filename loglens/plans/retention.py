@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schema
+from loglens.functions.time import from_epoch_micros
 from loglens.operators import retention, search
 from loglens.sources.store import attached_store
 from loglens.sources.tables import logs_table
@@ -48,22 +49,18 @@ def expire_in_batches(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
                       store_dir: str | None = None) -> DataFrame:
     """Retention in capped oldest-first rounds with one fixed cutoff.
 
-    Ranks are computed once, distributed; each round is then committed in
-    order as a new horizon -- the last (timestamp, id) it removes -- so
-    readers see round r gone before round r + 1 starts, and no round
-    rewrites data. The table is compacted once at the end. Returns id,
+    Ranks are computed once, distributed, and tell each row its round. The
+    rounds end at one key, which is committed as a single horizon, so the
+    number of commits does not grow with the expired rows. The table is
+    compacted once at the end. Returns id,
     timestamp and round of every removed row.
     """
     cutoff = retention.retention_cutoff(now, days)
     store = attached_store(spark, tables_dir, store_dir)
     rounds = retention.expiry_rounds(store.logs(), cutoff, batch_size)
-    total = rounds.agg(F.max("_rank")).first()[0] or 0
-    # One row per round: its last removed key. Rounds, not rows, reach the
-    # driver, streamed a partition at a time; each becomes one commit.
-    ends = rounds.where((F.pmod(F.col("_rank"), F.lit(batch_size)) == 0)
-                        | (F.col("_rank") == F.lit(total))) \
-        .select("round", "timestamp", "id").orderBy("round").toLocalIterator()
-    store.advance_horizons((row["timestamp"], row["id"]) for row in ends)
+    last = rounds.agg(F.max(F.struct(F.unix_micros("timestamp").alias("micros"), "id"))).first()[0]
+    if last is not None:
+        store.advance_horizon(from_epoch_micros(last["micros"]), last["id"])
     store.compact()
     return rounds.select("id", "timestamp", "round")
 

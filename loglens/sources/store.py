@@ -26,9 +26,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +71,15 @@ class _Files:
             self._fs.delete(self.path(rel), False)
         self._fs.rename(tmp, self.path(rel))
 
+    def create_text(self, rel: str, text: str) -> bool:
+        """Write a file that must be new; False if it is already there."""
+        tmp = f"{rel}.{uuid.uuid4().hex}"
+        self.write_text(tmp, text)
+        if not self.exists(rel) and self._fs.rename(self.path(tmp), self.path(rel)):
+            return True
+        self._fs.delete(self.path(tmp), False)
+        return False
+
     def read_text(self, rel: str) -> str:
         stream = self._fs.open(self.path(rel))
         reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -90,15 +102,23 @@ class _Files:
 
 @dataclass
 class StoreState:
-    """The store as of its latest commit."""
+    """The store as of its latest commit. Writes are known by the number of
+    their folder, which each attempt draws anew."""
     latest: int = -1
     max_id: int = 0
-    horizon: tuple[int, int] | None = None  # (timestamp micros, id)
-    commits: list[int] = field(default_factory=list)
-    rewritten: dict[str, int] = field(default_factory=dict)  # day -> commit
-    rollup_from: int = 0             # minute counts before this commit were merged into it
+    commits: int = 0
+    writes: dict[int, int] = field(default_factory=dict)          # committed write -> its commit
+    batches: dict[str, int] = field(default_factory=dict)         # finished batch -> its write
+    counted: list[int] = field(default_factory=list)              # writes whose minute counts hold
+    replaced: dict[str, list[int]] = field(default_factory=dict)  # day -> writes copied into later ones
+    horizons: list[list[int]] = field(default_factory=list)       # commit, timestamp micros, id
     base_logs: str | None = None     # attached read-only log table
     base_counts: str | None = None   # attached read-only minute counts
+    base_commit: int = 0
+
+    def horizon_of(self, commit: int) -> tuple[int, int] | None:
+        """The last key that retention after ``commit`` removed, if any."""
+        return max(((ts, i) for c, ts, i in self.horizons if c > commit), default=None)
 
 
 LOG_PARTITIONED = T.StructType(
@@ -120,66 +140,49 @@ class LogStore:
         """Fold the commit markers, starting from the latest state snapshot
         so that a long-lived store does not reread every marker."""
         st = StoreState()
-        start = -1
         snaps = sorted(n for n in self.files.list_names("_snapshots") if n.endswith(".json"))
         if snaps:
             saved = json.loads(self.files.read_text(f"_snapshots/{snaps[-1]}"))
-            st = StoreState(
-                latest=saved["latest"], max_id=saved["max_id"],
-                horizon=tuple(saved["horizon"]) if saved["horizon"] else None,
-                commits=saved["commits"], rewritten=saved["rewritten"],
-                rollup_from=saved["rollup_from"], base_logs=saved["base_logs"],
-                base_counts=saved["base_counts"])
-            start = st.latest
+            st = StoreState(**saved | {"writes": {int(k): v for k, v in saved["writes"].items()}})
         for name in sorted(self.files.list_names("_commits")):
-            if not name.endswith(".json") or int(name[:-5]) <= start:
-                continue
-            self._fold(st, json.loads(self.files.read_text(f"_commits/{name}")))
+            if name.endswith(".json") and int(name[:-5]) > st.latest:
+                self._fold(st, int(name[:-5]), json.loads(self.files.read_text(f"_commits/{name}")))
         return st
 
     @staticmethod
-    def _fold(st: StoreState, marker: dict) -> None:
-        c = int(marker["commit"])
-        st.commits.append(c)
-        st.latest = max(st.latest, c)
-        st.max_id = max(st.max_id, int(marker.get("max_id") or 0))
-        for day, by in (marker.get("rewritten") or {}).items():
-            st.rewritten[day] = max(st.rewritten.get(day, 0), int(by))
-        if "rollup_from" in marker:
-            st.rollup_from = max(st.rollup_from, int(marker["rollup_from"]))
+    def _fold(st: StoreState, commit: int, marker: dict) -> None:
+        st.latest, st.commits = commit, st.commits + 1
+        st.max_id = max(st.max_id, marker.get("max_id") or 0)
+        if "write" in marker:
+            st.writes[marker["write"]] = commit
+        if marker.get("batch") is not None:
+            st.batches[marker["batch"]] = marker["write"]
+        if "merged" in marker:
+            st.counted = [w for w in st.counted if w not in set(marker["merged"])]
+            st.base_counts = None
+        if marker.get("counts"):
+            st.counted.append(marker["write"])
+        for day, writes in (marker.get("replaced") or {}).items():
+            st.replaced[day] = st.replaced.get(day, []) + writes
         if "base_logs" in marker:
-            st.base_logs = marker["base_logs"]
+            st.base_logs, st.base_commit = marker["base_logs"], commit
         if "base_counts" in marker:
             st.base_counts = marker["base_counts"]
-        h = marker.get("horizon")
-        if h is not None and (st.horizon is None or tuple(h) > st.horizon):
-            st.horizon = (int(h[0]), int(h[1]))
-
-    def commit_for(self, batch_name: str) -> int:
-        """The commit number of a named batch: assigned (latest + 1) and
-        recorded on the first attempt, the same on every later attempt, so a
-        re-run of the batch finds its own commit."""
-        import hashlib
-
-        rel = f"_batches/{hashlib.sha256(batch_name.encode('utf-8')).hexdigest()}"
-        if self.files.exists(rel):
-            return int(self.files.read_text(rel))
+        if "horizon" in marker:
+            ts, log_id = marker["horizon"]
+            # A later horizon that reaches as far makes an earlier one needless.
+            st.horizons = [h for h in st.horizons if (h[1], h[2]) > (ts, log_id)] + [[commit, ts, log_id]]
+
+    def _mark(self, **info) -> int:
+        """Commit: everything that ``info`` names becomes visible at once.
+        The number is taken only now, so work in progress never holds one."""
         commit = self.state().latest + 1
-        self.files.write_text(rel, str(commit))
-        return commit
-
-    def is_committed(self, commit: int) -> bool:
-        return self.files.exists(f"_commits/{commit:020d}.json")
-
-    def _mark(self, commit: int, **info) -> None:
-        self.files.write_text(f"_commits/{commit:020d}.json", json.dumps({"commit": commit, **info}))
+        while not self.files.create_text(f"_commits/{commit:020d}.json", json.dumps(info)):
+            commit += 1
         if commit > 0 and commit % SNAPSHOT_EVERY == 0:
             st = self.state()
-            self.files.write_text(f"_snapshots/{st.latest:020d}.json", json.dumps({
-                "latest": st.latest, "max_id": st.max_id,
-                "horizon": list(st.horizon) if st.horizon else None, "commits": st.commits,
-                "rewritten": st.rewritten, "rollup_from": st.rollup_from,
-                "base_logs": st.base_logs, "base_counts": st.base_counts}))
+            self.files.write_text(f"_snapshots/{st.latest:020d}.json", json.dumps(asdict(st)))
+        return commit
 
     # ------------------------------------------------------------ reads
     def _read(self, rel: str, struct: T.StructType) -> DataFrame | None:
@@ -188,13 +191,29 @@ class LogStore:
         return self.spark.read.schema(struct).option("basePath", f"{self.root}/{rel}") \
             .parquet(f"{self.root}/{rel}")
 
-    def _after_horizon(self, df: DataFrame, st: StoreState) -> DataFrame:
-        if st.horizon is None:
-            return df
-        h_ts = from_epoch_micros(st.horizon[0])
-        return df.where(
-            (F.col("timestamp") >= F.lit(h_ts))
-            & ((F.col("timestamp") > F.lit(h_ts)) | (F.col("id") > F.lit(st.horizon[1]))))
+    @staticmethod
+    def _after(key: tuple[int, int] | None) -> Column:
+        """Rows after ``key`` in oldest-first order; the timestamp bound reaches Parquet."""
+        if key is None:
+            return F.lit(True)
+        ts = F.lit(from_epoch_micros(key[0]))
+        return (F.col("timestamp") >= ts) & ((F.col("timestamp") > ts) | (F.col("id") > F.lit(key[1])))
+
+    def _stored(self, st: StoreState) -> DataFrame | None:
+        """Rows of committed writes that no later retention removed, with their folders."""
+        df = self._read("logs", LOG_PARTITIONED)
+        if df is None or not st.writes:
+            return None
+        by_horizon: dict[tuple[int, int] | None, list[int]] = {}
+        for write, commit in st.writes.items():
+            by_horizon.setdefault(st.horizon_of(commit), []).append(write)
+        df = df.where(F.col("commit").isin(list(st.writes)))
+        for day, writes in st.replaced.items():
+            df = df.where(~((F.col("day") == F.lit(day)) & F.col("commit").isin(writes)))
+        if None not in by_horizon:
+            df = df.where(F.col("day") >= F.lit(_day_of(min(by_horizon))))
+        return df.where(reduce(or_, (
+            F.col("commit").isin(writes) & self._after(key) for key, writes in by_horizon.items())))
 
     def logs(self, state: StoreState | None = None, since: dt.datetime | None = None,
              until: dt.datetime | None = None) -> DataFrame:
@@ -208,22 +227,14 @@ class LogStore:
         st = state or self.state()
         parts = []
         if st.base_logs:
-            parts.append(self._after_horizon(read_logs(self.spark, st.base_logs), st))
-        df = self._read("logs", LOG_PARTITIONED)
-        if df is not None and st.latest >= 0:
-            df = df.where(F.col("commit") <= F.lit(st.latest))
-            for day, by in st.rewritten.items():
-                # A compaction rewrote this day in commit ``by``; older files
-                # of the day may linger until it deletes them.
-                df = df.where(~((F.col("day") == F.lit(day)) & (F.col("commit") < F.lit(by))))
-            if st.horizon is not None:
-                h_day = from_epoch_micros(st.horizon[0]).strftime("%Y-%m-%d")
-                df = df.where(F.col("day") >= F.lit(h_day))
+            parts.append(read_logs(self.spark, st.base_logs).where(self._after(st.horizon_of(st.base_commit))))
+        df = self._stored(st)
+        if df is not None:
             if since is not None:
                 df = df.where(F.col("day") >= F.lit(since.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")))
             if until is not None:
                 df = df.where(F.col("day") <= F.lit(until.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")))
-            parts.append(self._after_horizon(df, st).select(*schema.LOG_COLUMNS))
+            parts.append(df.select(*schema.LOG_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], schema.LOGS)
         out = parts[0]
@@ -241,11 +252,11 @@ class LogStore:
 
         st = state or self.state()
         parts = []
-        if st.base_counts and st.rollup_from == 0:
+        if st.base_counts:
             parts.append(read_minute_counts(self.spark, st.base_counts))
         df = self._read("rollup", ROLLUP_PARTITIONED)
-        if df is not None and st.latest >= 0:
-            df = df.where((F.col("commit") <= F.lit(st.latest)) & (F.col("commit") >= F.lit(st.rollup_from)))
+        if df is not None and st.counted:
+            df = df.where(F.col("commit").isin(st.counted))
             parts.append(df.select(*schema.MINUTE_COUNTS.names))
         if not parts:
             return self.spark.createDataFrame([], schema.MINUTE_COUNTS)
@@ -255,23 +266,22 @@ class LogStore:
         return out
 
     def report(self, name: str, struct: T.StructType, state: StoreState | None = None,
-               commit: int | None = None) -> DataFrame:
+               batch: str | None = None) -> DataFrame:
         """A committed ingest report (receipts, rejections, quarantine or
-        accepted), optionally of one commit."""
+        accepted), optionally of one batch."""
         st = state or self.state()
         full = T.StructType(list(struct.fields) + [T.StructField("commit", T.LongType())])
         df = self._read(name, full)
-        if df is None or st.latest < 0:
+        writes = list(st.writes) if batch is None else [st.batches[batch]]
+        if df is None or not writes:
             return self.spark.createDataFrame([], struct)
-        df = df.where(F.col("commit") <= F.lit(st.latest))
-        if commit is not None:
-            df = df.where(F.col("commit") == F.lit(commit))
+        df = df.where(F.col("commit").isin(writes))
         return df.select(*struct.names)
 
     # ------------------------------------------------------------ writes
-    def _write(self, df: DataFrame, rel: str, commit: int, by_day: bool = False,
+    def _write(self, df: DataFrame, rel: str, write: int, by_day: bool = False,
                cluster: bool = False) -> None:
-        out = df.withColumn("commit", F.lit(commit).cast("long"))
+        out = df.withColumn("commit", F.lit(write).cast("long"))
         parts = ["commit"]
         if by_day:
             out = out.withColumn("day", F.date_format(F.col("timestamp"), "yyyy-MM-dd"))
@@ -292,122 +302,106 @@ class LogStore:
         their expired rows and ``compact`` copies their survivors out."""
         from loglens.sources.tables import read_logs
 
-        st = self.state()
-        commit = st.latest + 1
         max_id = 0
         if logs_path:
             max_id = read_logs(self.spark, logs_path).agg(F.max("id")).first()[0] or 0
-        self._mark(commit, kind="attach", max_id=int(max_id),
-                   base_logs=logs_path, base_counts=counts_path)
-        return commit
+        return self._mark(kind="attach", max_id=int(max_id), base_logs=logs_path, base_counts=counts_path)
 
     def import_tables(self, logs: DataFrame | None = None, minute_counts: DataFrame | None = None) -> int:
         """Load existing tables as one commit; returns its number."""
-        st = self.state()
-        commit = st.latest + 1
-        max_id = 0
+        write, max_id = _new_write(), 0
         if logs is not None:
             logs = logs.select(*schema.LOG_COLUMNS)
-            self._write(logs, "logs", commit, by_day=True, cluster=True)
+            self._write(logs, "logs", write, by_day=True, cluster=True)
             max_id = logs.agg(F.max("id")).first()[0] or 0
         if minute_counts is not None:
-            self._write(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", commit)
-        self._mark(commit, kind="import", max_id=int(max_id))
-        return commit
+            self._write(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
+        return self._mark(kind="import", write=write, counts=minute_counts is not None, max_id=int(max_id))
+
+    def is_committed(self, batch: str) -> bool:
+        """Whether the batch of this name has been ingested."""
+        return batch in self.state().batches
 
-    def commit_batch(self, commit: int, logs: DataFrame, minute_counts: DataFrame,
-                     max_id: int, reports: dict[str, DataFrame] | None = None) -> bool:
+    def commit_batch(self, batch: str | None, logs: DataFrame, minute_counts: DataFrame, base_id: int,
+                     max_id: int, reports: dict[str, DataFrame] | None = None) -> int:
         """Write one ingest batch and its counts as one commit.
 
-        Returns False (and writes nothing) when ``commit`` is already in.
+        Ids were given above ``base_id``. Retention and merges may commit
+        meanwhile; if another ingest has, the batch is refused and must be
+        run again, because ids would repeat.
         """
-        if self.is_committed(commit):
-            return False
+        write = _new_write()
         for name, df in (reports or {}).items():
-            self._write(df, name, commit)
-        self._write(logs.select(*schema.LOG_COLUMNS), "logs", commit, by_day=True)
-        self._write(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", commit)
-        self._mark(commit, kind="ingest", max_id=int(max_id))
-        return True
-
-    def advance_horizon(self, ts: dt.datetime, log_id: int, commit: int | None = None) -> int:
-        """Commit a new retention horizon: rows at or before (ts, id) in
-        oldest-first order disappear. Never moves the horizon back."""
-        st = self.state()
-        new = (epoch_micros(ts), int(log_id))
-        if st.horizon is not None and new <= st.horizon:
-            new = st.horizon
-        c = st.latest + 1 if commit is None else commit
-        if not self.is_committed(c):
-            self._mark(c, kind="retention", horizon=list(new))
-        return c
-
-    def advance_horizons(self, keys) -> list[int]:
-        """Commit several horizons in order, one commit each, reading the
-        store's state once: a sequence of retention rounds."""
-        st = self.state()
-        current = st.horizon
-        commits = []
-        c = st.latest
-        for ts, log_id in keys:
-            new = (epoch_micros(ts), int(log_id))
-            if current is not None and new <= current:
-                new = current
-            c += 1
-            self._mark(c, kind="retention", horizon=list(new))
-            current = new
-            commits.append(c)
-        return commits
+            self._write(df, name, write)
+        self._write(logs.select(*schema.LOG_COLUMNS), "logs", write, by_day=True)
+        self._write(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
+        if self.state().max_id != base_id:
+            raise RuntimeError("another batch was committed meanwhile; run this one again")
+        return self._mark(kind="ingest", write=write, batch=batch, counts=True, max_id=int(max_id))
+
+    def advance_horizon(self, ts: dt.datetime, log_id: int) -> int:
+        """Commit a retention horizon: rows at or before (ts, id) in
+        oldest-first order disappear, if they were committed before."""
+        return self._mark(kind="retention", horizon=[epoch_micros(ts), int(log_id)])
 
     def expire_before(self, cutoff: dt.datetime) -> int:
-        """Retention: every row with timestamp < cutoff goes."""
+        """Retention: every row with timestamp < cutoff that is stored now goes."""
         return self.advance_horizon(cutoff - dt.timedelta(microseconds=1), _MAX_ID)
 
     def merge_rollup(self) -> int:
         """Fold every committed batch of minute counts into one row per key,
-        stored as a new commit; older counts stop being read, so a batch
-        already merged is never added twice. Totals per key do not change."""
+        stored as a new commit. It names the batches it merged: they stop
+        being read, and those committed meanwhile still add up."""
         from loglens.operators.rollup import merge_minute_rollup
 
-        st = self.state()
-        commit = st.latest + 1
-        merged = merge_minute_rollup(self.minute_counts(st)).withColumn(
-            "batch_id", F.lit(commit).cast("long"))
-        self._write(merged.select(*schema.MINUTE_COUNTS.names), "rollup", commit)
-        self._mark(commit, kind="merge", max_id=st.max_id, rollup_from=commit)
-        return commit
+        st, write = self.state(), _new_write()
+        merged = merge_minute_rollup(self.minute_counts(st)).withColumn("batch_id", F.lit(write).cast("long"))
+        self._write(merged.select(*schema.MINUTE_COUNTS.names), "rollup", write)
+        return self._mark(kind="merge", write=write, counts=True, merged=st.counted)
 
     def compact(self) -> None:
-        """Physically drop what the horizon hides: day folders wholly behind
-        it are deleted and the day it cuts through is rewritten once."""
+        """Physically drop what retention hides: day folders wholly behind
+        the horizon of their commit are deleted, and those it cuts through
+        are copied once. Rows committed after the retention stay as they are."""
+        from loglens.sources.tables import read_logs
+
         st = self.state()
-        if st.horizon is None:
+        if not st.horizons:
             return
-        h_day = from_epoch_micros(st.horizon[0]).strftime("%Y-%m-%d")
-        if st.base_logs:
+        if st.base_logs and (key := st.horizon_of(st.base_commit)):
             # Copy the attached table's surviving rows into the store once,
             # then stop reading it.
-            from loglens.sources.tables import read_logs
-
-            commit = st.latest + 1
-            survivors = self._after_horizon(read_logs(self.spark, st.base_logs), st)
-            self._write(survivors, "logs", commit, by_day=True, cluster=True)
-            self._mark(commit, kind="compact", max_id=st.max_id, horizon=list(st.horizon),
-                       base_logs=None)
+            write = _new_write()
+            self._write(read_logs(self.spark, st.base_logs).where(self._after(key)), "logs", write, by_day=True, cluster=True)
+            self._mark(kind="compact", write=write, base_logs=None)
             st = self.state()
-        for name in self.files.list_names("logs"):
-            if name.startswith("day=") and name[4:] < h_day:
-                self.files.delete(f"logs/{name}")
-        cut = [n for n in self.files.list_names(f"logs/day={h_day}") if n.startswith("commit=")]
-        if not cut:
-            return
-        survivors = self.logs(st).where(F.date_format("timestamp", "yyyy-MM-dd") == F.lit(h_day))
-        commit = st.latest + 1
-        self._write(survivors, "logs", commit, by_day=True)
-        self._mark(commit, kind="compact", max_id=st.max_id, horizon=list(st.horizon),
-                   rewritten={h_day: commit})
-        for name in cut:
-            self.files.delete(f"logs/day={h_day}/{name}")
+        behind, cut = [], {}
+        for day in (n[4:] for n in self.files.list_names("logs") if n.startswith("day=")):
+            for folder in self.files.list_names(f"logs/day={day}"):
+                write = int(folder.rpartition("=")[2]) if folder.startswith("commit=") else None
+                key = st.horizon_of(st.writes[write]) if write in st.writes else None
+                if key and (day < _day_of(key) or write in st.replaced.get(day, ())):
+                    behind.append(f"logs/day={day}/{folder}")
+                elif key and day == _day_of(key):
+                    cut.setdefault(day, []).append(write)
+        if cut:
+            write = _new_write()
+            rows = self._stored(st).where(reduce(or_, (
+                (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in cut.items())))
+            self._write(rows.select(*schema.LOG_COLUMNS), "logs", write, by_day=True)
+            self._mark(kind="compact", write=write, replaced=cut)
+            behind += [f"logs/day={day}/commit={w}" for day, writes in cut.items() for w in writes]
+        for folder in behind:
+            self.files.delete(folder)
+
+
+def _new_write() -> int:
+    """A folder number of its own for each attempt to write."""
+    return uuid.uuid4().int >> 66
+
+
+def _day_of(key: tuple[int, int]) -> str:
+    return from_epoch_micros(key[0]).strftime("%Y-%m-%d")
 
 
 def attached_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> LogStore:

@@ -51,18 +51,11 @@ def start_ingest_stream(spark: SparkSession, envelopes_path: str, store: LogStor
                         processing_time: str = "10 seconds", max_files_per_trigger: int | None = None):
     """Start the ingest stream from Parquet envelope files into ``store``."""
     prepare_session(spark)
-    first_file = f"{checkpoint_dir.rstrip('/')}/_first_commit"
-    files = store.files
-    marker = _relative(store.root, first_file)
-    if marker is not None and files.exists(marker):
-        first = int(files.read_text(marker))
-    else:
-        first = store.state().latest + 1
-        if marker is not None:
-            files.write_text(marker, str(first))
+    stream = checkpoint_dir.rstrip("/")
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
-        ingest_into_store(store, batch, commit=first + epoch_id)
+        # The checkpoint and the micro-batch name the work, whatever else commits meanwhile.
+        ingest_into_store(store, batch, batch=f"{stream}#{epoch_id}")
 
     reader = spark.readStream.schema(schema.ENVELOPES)
     if max_files_per_trigger:
@@ -74,10 +67,6 @@ def start_ingest_stream(spark: SparkSession, envelopes_path: str, store: LogStor
     return writer.start()
 
 
-def _relative(root: str, path: str) -> str | None:
-    return path[len(root) + 1:] if path.startswith(root + "/") else None
-
-
 def run_ingest_stream(spark: SparkSession, envelopes_path: str, store_dir: str | None = None,
                       attach_tables_dir: str | None = None) -> LogStore:
     """Process every envelope file available now and stop."""

@@ -9,20 +9,19 @@ from loglens import schema
 from loglens.operators import buckets, rollup
 from loglens.plans import logs as log_jobs
 from loglens.sources.tables import minute_counts_table
-from tests.conftest import NOW
 
-B = dt.datetime.fromtimestamp((int((NOW - dt.timedelta(minutes=10)).timestamp()) // 300) * 300, dt.timezone.utc)
+START = dt.datetime(2023, 3, 26, 1, 0, tzinfo=dt.timezone.utc)
+MINUTE = dt.timedelta(minutes=1)
 
 
 @pytest.fixture
-def four(spark):
-    rows = [
-        (1, B + dt.timedelta(seconds=10), "error", "checkout", "payment declined", {"region": "eu", "test_id": "t"}),
-        (2, B + dt.timedelta(seconds=30), "info", "auth", "login successful", {"region": "eu", "test_id": "t"}),
-        (3, B + dt.timedelta(seconds=70), "error", "checkout", "payment declined again", {"region": "us", "test_id": "t"}),
-        (4, B + dt.timedelta(seconds=80), "warn", "checkout", "retry scheduled", {"region": "eu", "test_id": "t"}),
-    ]
-    return spark.createDataFrame(rows, schema.LOGS)
+def turbines(spark):
+    """Six entries over three minutes of made-up turbine logs."""
+    entries = [(0, "pitch", "warn", "gust 21 m/s"), (59, "pitch", "warn", "gust 24 m/s"), (60, "yaw", "debug", "turned 3 degrees"),
+               (61, "pitch", "error", "blade stalled"), (119, "yaw", "warn", "GUST from the west"), (120, "yaw", "debug", "idle")]
+    return spark.createDataFrame(
+        [(90 - i, START + dt.timedelta(seconds=at), level, service, text, {"tower": str(i % 2)})
+         for i, (at, service, level, text) in enumerate(entries)], schema.LOGS)
 
 
 def rows(df):
@@ -33,25 +32,24 @@ def empty_counts(spark):
     return spark.createDataFrame([], schema.MINUTE_COUNTS)
 
 
-def test_fixture_histograms(spark, four):
-    lo, hi = B, B + dt.timedelta(minutes=5)
-    m = dt.timedelta(minutes=1)
-    t = {"test_id": "t"}
-    assert rows(buckets.count_by_bucket(four, lo, hi, "1m", attributes=t)) == [(B, None, 2), (B + m, None, 2)]
-    assert rows(buckets.count_by_bucket(four, lo, hi, "1m", "service", attributes=t)) == [
-        (B, "auth", 1), (B, "checkout", 1), (B + m, "checkout", 2)]
-    assert rows(buckets.count_by_bucket(four, lo, hi, "1m", service="checkout", level="error",
-                                        attributes={"region": "eu", **t}, q="declined")) == [(B, None, 1)]
-    assert rows(buckets.count_by_bucket(four, lo, hi, "5m", attributes=t)) == [(B, None, 4)]
+def test_counts_per_bucket_and_group(turbines):
+    end = START + 3 * MINUTE
+    assert rows(buckets.count_by_bucket(turbines, START, end, "1m")) == [
+        (START, None, 2), (START + MINUTE, None, 3), (START + 2 * MINUTE, None, 1)]
+    assert rows(buckets.count_by_bucket(turbines, START, end, "5m", "level")) == [
+        (START, "debug", 2), (START, "error", 1), (START, "warn", 3)]
+    assert rows(buckets.count_by_bucket(turbines, START, START + 2 * MINUTE, "1h", "service")) == [(START, "pitch", 3), (START, "yaw", 2)]
+    assert rows(buckets.count_by_bucket(turbines, START, end, "1m", level="warn", attributes={"tower": "0"}, q="gust")) == [
+        (START, None, 1), (START + MINUTE, None, 1)]
 
 
-def test_rollup_path_equals_raw_counts(spark, four):
-    counts = rollup.build_minute_rollup(four).withColumn("batch_id", F.lit(0).cast("long"))
-    lo, hi = B - dt.timedelta(seconds=20), B + dt.timedelta(seconds=75)
+def test_rollup_path_equals_raw_counts(spark, turbines):
+    counts = rollup.build_minute_rollup(turbines).withColumn("batch_id", F.lit(0).cast("long"))
+    lo, hi = START - dt.timedelta(seconds=20), START + dt.timedelta(seconds=100)
     for width in schema.BUCKET_WIDTHS_MS:
         for group in (None, "service", "level"):
-            fast = rollup.aggregate_logs(four, counts, lo, hi, width, group)
-            assert rows(fast) == rows(buckets.count_by_bucket(four, lo, hi, width, group))
+            fast = rollup.aggregate_logs(turbines, counts, lo, hi, width, group)
+            assert rows(fast) == rows(buckets.count_by_bucket(turbines, lo, hi, width, group))
 
 
 def test_exact_range_on_real_tables(spark, sf):
@@ -74,11 +72,11 @@ def test_text_filter_forces_raw_path(spark, sf):
 @pytest.mark.parametrize("kw,err", [
     (dict(since=None), "since is required"), (dict(until=None), "until is required"),
     (dict(bucket="2m"), "Invalid bucket"), (dict(group_by="message"), "Invalid group_by")])
-def test_bad_histogram_arguments(spark, four, kw, err):
-    args = dict(since=B, until=B + dt.timedelta(minutes=5), bucket="1m", group_by=None)
+def test_bad_histogram_arguments(spark, turbines, kw, err):
+    args = dict(since=START, until=START + 5 * MINUTE, bucket="1m", group_by=None)
     args.update(kw)
     with pytest.raises(ValueError, match=err):
-        buckets.count_by_bucket(four, args["since"], args["until"], args["bucket"], args["group_by"])
+        buckets.count_by_bucket(turbines, args["since"], args["until"], args["bucket"], args["group_by"])
 
 
 def test_merge_is_independent_of_batches(spark, sf):

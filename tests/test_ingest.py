@@ -13,8 +13,8 @@ from loglens.operators import ingest
 from loglens.plans.ingest import ingest_batch
 from tests.conftest import NOW
 
-BASE = {"timestamp": "2024-01-31T12:00:00Z", "level": "info", "service": "checkout",
-        "message": "payment completed", "attributes": {"user_id": "42", "retries": 3, "active": True}}
+BASE = {"level": "debug", "attributes": {"lens": "f/2.8", "frames": 12.5, "flash": False}, "message": "shutter opened",
+        "timestamp": "2024-01-30T08:15:42.007+02:00", "service": "darkroom"}
 
 
 def envelopes(spark, bodies, now=NOW):
@@ -37,34 +37,35 @@ def with_(**kw):
     return e
 
 
-def test_valid_entry_and_every_level(spark):
-    assert reasons(spark, [BASE]) == [None]
-    assert reasons(spark, [with_(level=lv) for lv in ("debug", "info", "warn", "error")]) == [None] * 4
-    assert reasons(spark, [with_(attributes=...)]) == [None]
+#: What to change in a valid entry, and the reason that then is given.
+CASES = [
+    ({"attributes": {"iso": [100]}}, "Invalid attribute"),
+    ({"attributes": {"iso": {}}}, "Invalid attribute"),
+    ({"attributes": {"iso": None}}, "Invalid attribute"),
+    ({"attributes": "none"}, "Invalid attributes"),
+    ({"attributes": None}, "Invalid attributes"),
+    ({"attributes": {"": "no name", "x.y": 0}}, None),
+    ({"attributes": ...}, None),
+    ({"message": ...}, "Invalid message"),
+    ({"message": "", "attributes": []}, "Invalid message"),
+    ({"message": "\t"}, None),
+    ({"service": ..., "message": ...}, "Invalid service"),
+    ({"service": 12}, "Invalid service"),
+    ({"level": "Debug", "service": ""}, "Invalid level"),
+    ({"level": ...}, "Invalid level"),
+    ({"level": "error"}, None),
+    ({"timestamp": "2024-01-31T12:05:00+00:00"}, None),
+    ({"timestamp": "2024-01-31T14:05:00.001+02:00", "level": "none"}, "Timestamp is too far in the future"),
+    ({"timestamp": "31 January", "level": "none"}, "Invalid timestamp"),
+    ({"timestamp": "2024-01-30T08:15:42"}, "Invalid timestamp"),
+    ({"timestamp": "2024-01-30T08:15:42.00071Z"}, "Invalid timestamp"),
+    ({"timestamp": ...}, "Invalid timestamp"),
+]
 
 
 def test_first_failure_is_the_reason(spark):
-    got = reasons(spark, [
-        BASE, with_(level="critical"), with_(service=""), with_(message=""),
-        with_(timestamp=...), with_(level=...), with_(service=...), with_(message=...),
-        with_(timestamp="not-a-timestamp"), with_(timestamp="2024-01-31T12:06:00Z"),
-        with_(attributes={"a": {"b": 1}}), with_(attributes={"a": [1]}), with_(attributes={"a": None}),
-        None, 3, [], with_(timestamp="bad", level="bad"),
-        with_(timestamp="2024-01-31T12:00:00"), with_(timestamp="2024-01-31T12:00:00.1234Z"),
-        with_(timestamp="2024-01-31T12:00:00Z\n"), with_(timestamp="2024-01-31T12:05:00Z"),
-        with_(timestamp="2024-01-31T12:05:00.001Z"), with_(service=5), with_(service=" "),
-        with_(attributes=None), with_(attributes=[]), with_(attributes={"a.b": "x", "": "y"}),
-    ])
-    assert got == [
-        None, "Invalid level", "Invalid service", "Invalid message",
-        "Invalid timestamp", "Invalid level", "Invalid service", "Invalid message",
-        "Invalid timestamp", "Timestamp is too far in the future",
-        "Invalid attribute", "Invalid attribute", "Invalid attribute",
-        "Invalid log", "Invalid log", "Invalid log", "Invalid timestamp",
-        "Invalid timestamp", "Invalid timestamp", "Invalid timestamp", None,
-        "Timestamp is too far in the future", "Invalid service", None,
-        "Invalid attributes", "Invalid attributes", None,
-    ]
+    entries = [with_(**change) for change, _ in CASES]
+    assert reasons(spark, [*entries, "text", None, 0.5]) == [reason for _, reason in CASES] + ["Invalid log"] * 3
 
 
 def test_bad_bodies_are_quarantined(spark):
@@ -75,8 +76,8 @@ def test_bad_bodies_are_quarantined(spark):
 
 
 def test_receipts(spark):
-    env = envelopes(spark, [{"logs": [BASE, with_(level="critical")]},
-                            {"logs": [with_(level="critical")]}, {"logs": []}, "{}"])
+    env = envelopes(spark, [{"logs": [BASE, with_(level="loud")]},
+                            {"logs": [with_(level="loud")]}, {"logs": []}, "{}"])
     got = {r["request_id"]: r for r in ingest.receipts_of(
         ingest.validated_entries(env, keep_empty=True)).collect()}
     assert (got["r0"]["ok"], got["r0"]["accepted"]) == (True, 1)

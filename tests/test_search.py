@@ -10,18 +10,17 @@ from loglens import schema
 from loglens.functions.cursor import encode_cursor_value
 from loglens.operators import filters, search
 from loglens.plans import logs as log_jobs
-from tests.conftest import NOW
 
-T1, T2, T3 = (NOW - dt.timedelta(seconds=s) for s in (3, 2, 1))
+EARLY, NOON, LATE = (dt.datetime(2023, 7, 9, hour, 30, tzinfo=dt.timezone.utc) for hour in (4, 12, 21))
 
 
 @pytest.fixture
-def three(spark):
+def parcels(spark):
     rows = [
-        (1, T1, "info", "svc", "order created", {"user_id": "42", "retries": "1"}),
-        (2, T2, "error", "svc", "payment DECLINED 100%_complete", {"user_id": "42", "retries": "3"}),
-        (3, T3, "error", "svc", "payment declined again", {"user_id": "99", "retries": "3"}),
-        (4, T3, "error", "other", "payment declined again", {"user_id": "99", "retries": "3"}),
+        (11, LATE, "debug", "sorter", "belt 7 jammed, parcel rerouted", {"belt": "7", "hub": "Oslo"}),
+        (5, NOON, "warn", "depot", "scale reads 50%_off, parcel held", {"belt": "2", "hub": "Oslo"}),
+        (8, LATE, "warn", "depot", "Parcel HELD at customs", {"belt": "2", "hub": "Turku"}),
+        (3, EARLY, "debug", "depot", "shift begins", {"hub": "Oslo"}),
     ]
     return spark.createDataFrame(rows, schema.LOGS)
 
@@ -30,41 +29,43 @@ def ids(df):
     return [r["id"] for r in df.collect()]
 
 
-def test_newest_first(three):
-    assert ids(search.latest_logs(three, service="svc")) == [3, 2, 1]
+def test_newest_first(parcels):
+    assert ids(search.latest_logs(parcels, service="depot")) == [8, 5, 3]
 
 
-def test_combined_filters(three):
-    got = search.latest_logs(three, service="svc", level="error", since=T1, until=T3,
-                             attributes={"user_id": "42", "retries": 3}, q="declined")
-    assert ids(got) == [2]
+def test_combined_filters(parcels):
+    got = search.latest_logs(parcels, service="depot", level="warn", since=EARLY, until=LATE,
+                             attributes={"hub": "Oslo", "belt": 2}, q="parcel HELD")
+    assert ids(got) == [5]
 
 
-def test_half_open_range_and_literal_wildcards(three):
-    assert ids(search.latest_logs(three, service="svc", since=T1, until=T3)) == [2, 1]
-    assert ids(search.latest_logs(three, q="%_")) == [2]
-    assert ids(search.latest_logs(three, q="")) == [4, 3, 2, 1]
+def test_half_open_range_and_literal_wildcards(parcels):
+    assert ids(search.latest_logs(parcels, since=NOON, until=LATE)) == [5]
+    assert ids(search.latest_logs(parcels, q="%_OFF")) == [5]
+    assert ids(search.latest_logs(parcels, q="")) == [11, 8, 5, 3]
 
 
-def test_two_pages_with_cursor(three):
-    page1 = search.paginate_logs(three, 2, service="svc").collect()
-    assert [r["id"] for r in page1] == [3, 2]
-    cursor = page1[0]["next_cursor"]
-    assert cursor == base64.urlsafe_b64encode(b"2").decode().rstrip("=") == encode_cursor_value(2)
-    assert encode_cursor_value(123) == "MTIz"
-    page2 = search.paginate_logs(three, 2, cursor=2, service="svc").collect()
-    assert [r["id"] for r in page2] == [1] and page2[0]["next_cursor"] is None
+def test_pages_follow_the_cursor(parcels):
+    first = search.paginate_logs(parcels, 2, service="depot").collect()
+    assert [r["id"] for r in first] == [8, 5]
+    assert first[0]["next_cursor"] == base64.urlsafe_b64encode(b"5").decode().rstrip("=") == encode_cursor_value(5)
+    rest = search.paginate_logs(parcels, 2, cursor=5, service="depot").collect()
+    assert [r["id"] for r in rest] == [3] and rest[0]["next_cursor"] is None
 
 
-def test_ties_split_by_id_and_missing_anchor(three):
-    assert ids(search.paginate_logs(three, 1)) == [4]
-    assert ids(search.paginate_logs(three, 5, cursor=4)) == [3, 2, 1]
-    assert ids(search.paginate_logs(three, 5, cursor=999)) == []
-    assert ids(search.paginate_logs(three, 5, cursor=4, service="svc")) == [3, 2, 1]
+def test_ties_split_by_id_and_missing_anchor(parcels):
+    assert ids(search.paginate_logs(parcels, 1)) == [11]
+    assert ids(search.paginate_logs(parcels, 9, cursor=11)) == [8, 5, 3]
+    assert ids(search.paginate_logs(parcels, 9, cursor=4)) == []
+    assert ids(search.paginate_logs(parcels, 9, cursor=11, level="debug")) == [3]
 
 
-def test_exact_page_has_no_cursor(three):
-    rows = search.paginate_logs(three, 4).collect()
+def test_no_filter_keeps_every_row(spark, sf):
+    assert log_jobs.filter_combined(spark, sf).count() == log_jobs.scan_logs(spark, sf).count()
+
+
+def test_exact_page_has_no_cursor(parcels):
+    rows = search.paginate_logs(parcels, 4).collect()
     assert len(rows) == 4 and all(r["next_cursor"] is None for r in rows)
 
 
@@ -72,15 +73,15 @@ def test_exact_page_has_no_cursor(three):
     ({"level": "fatal"}, "Invalid level"), ({"since": "invalid"}, "Invalid since"),
     ({"since": "2024-01-02T00:00:00Z", "until": "2024-01-01T00:00:00Z"},
      "until cannot be earlier than since"), ({"service": ""}, "Invalid service")])
-def test_bad_arguments(three, kw, err):
+def test_bad_arguments(parcels, kw, err):
     with pytest.raises(ValueError, match=err):
-        search.latest_logs(three, **kw)
+        search.latest_logs(parcels, **kw)
 
 
 @pytest.mark.parametrize("limit", [0, 1001, "abc"])
-def test_bad_limits(three, limit):
+def test_bad_limits(parcels, limit):
     with pytest.raises(ValueError, match="Invalid limit"):
-        search.latest_logs(three, limit)
+        search.latest_logs(parcels, limit)
 
 
 def test_walk_matches_one_sorted_pass(spark, sf):

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens import schema
@@ -16,19 +17,73 @@ from loglens.streaming.jobs import run_ingest_stream
 from tests.conftest import NOW
 
 
-def two_rows(spark):
-    rows = [(1, NOW - dt.timedelta(days=31), "info", "s", "expired log", {}),
-            (2, NOW, "info", "s", "recent log", {})]
-    return spark.createDataFrame(rows, schema.LOGS)
+def stored(spark, *days_ago):
+    """Made-up rows, one for each age in days, with that age as id."""
+    return spark.createDataFrame(
+        [(d, NOW - dt.timedelta(days=d), "warn", "greenhouse", f"vent opened on day {d}", {"bay": "N"}) for d in days_ago], schema.LOGS)
 
 
-def test_retention_keeps_the_recent_row(spark, scratch):
+def ids(store):
+    return sorted(r["id"] for r in store.logs().collect())
+
+
+def test_retention_removes_what_is_too_old(spark, scratch):
     store = LogStore(spark, scratch)
-    store.import_tables(two_rows(spark))
-    store.expire_before(retention.retention_cutoff(NOW, 30))
-    assert [r["message"] for r in store.logs().collect()] == ["recent log"]
+    store.import_tables(stored(spark, 3, 12, 44, 45))
+    store.expire_before(retention.retention_cutoff(NOW, 12))
+    assert ids(store) == [3, 12]
     store.compact()
-    assert [r["message"] for r in store.logs().collect()] == ["recent log"]
+    assert ids(store) == [3, 12]
+
+
+def test_late_rows_stay_until_the_next_retention(spark, scratch):
+    store = LogStore(spark, scratch)
+    store.import_tables(stored(spark, 1, 40))
+    store.expire_before(NOW - dt.timedelta(days=30))
+    store.import_tables(stored(spark, 2, 50))
+    assert ids(store) == [1, 2, 50]
+    store.compact()
+    assert ids(store) == [1, 2, 50]
+    store.expire_before(NOW - dt.timedelta(days=45))
+    assert ids(store) == [1, 2]
+
+
+def envelope(spark, name, *messages):
+    """One made-up request body."""
+    logs = [{"timestamp": "2024-01-31T11:00:00Z", "level": "info", "service": "greenhouse", "message": m} for m in messages]
+    return spark.createDataFrame([(name, NOW, json.dumps({"logs": logs}))], "request_id string, received_at timestamp, body string")
+
+
+@pytest.mark.parametrize("between", ["expire_before", "merge_rollup"])
+def test_stream_loses_nothing_beside_other_commits(spark, scratch, between):
+    from loglens.streaming.jobs import start_ingest_stream
+
+    store, landing = LogStore(spark, f"{scratch}/store"), f"{scratch}/landing"
+    for i in range(2):
+        envelope(spark, f"r{i}", f"a{i}", f"b{i}").write.mode("append").parquet(landing)
+        start_ingest_stream(spark, landing, store, f"{scratch}/elsewhere").awaitTermination()
+        store.expire_before(NOW - dt.timedelta(days=9)) if between == "expire_before" else store.merge_rollup()
+    assert sorted(r["message"] for r in store.logs().collect()) == ["a0", "a1", "b0", "b1"] and ids(store) == [1, 2, 3, 4]
+    assert store.minute_counts().agg(F.sum("count")).first()[0] == 4
+
+
+def test_batch_stopped_before_its_commit_is_redone(spark, scratch, monkeypatch):
+    store, mark = LogStore(spark, scratch), LogStore._mark
+
+    def stop(self, **info):
+        raise RuntimeError("stopped between the data and its marker")
+
+    monkeypatch.setattr(LogStore, "_mark", stop)
+    with pytest.raises(RuntimeError):
+        ingest_into_store(store, envelope(spark, "first", "x", "y", "z"), batch="first")
+    monkeypatch.setattr(LogStore, "_mark", mark)
+    ingest_into_store(store, envelope(spark, "second", "w"), batch="second")
+    store.expire_before(NOW - dt.timedelta(days=9))
+    assert [r["message"] for r in store.logs().collect()] == ["w"]
+    assert store.minute_counts().agg(F.sum("count")).first()[0] == 1
+    ingest_into_store(store, envelope(spark, "first", "x", "y", "z"), batch="first")
+    assert ingest_into_store(store, envelope(spark, "first", "x", "y", "z"), batch="first") is None
+    assert ids(store) == [1, 2, 3, 4] and store.minute_counts().agg(F.sum("count")).first()[0] == 4
 
 
 def test_cutoff_row_stays(spark, scratch):
@@ -74,9 +129,9 @@ def test_half_written_batch_is_invisible(spark, sf, scratch):
 
     result = ingest_batch(env, 0, 0)
     # Crash after the log rows, before the counts and the marker.
-    store._write(result.accepted.select(*schema.LOG_COLUMNS), "logs", 0, by_day=True)
+    store._write(result.accepted.select(*schema.LOG_COLUMNS), "logs", 7, by_day=True)
     assert store.logs().count() == 0
-    ingest_into_store(store, env, commit=0)
+    ingest_into_store(store, env)
     assert store.logs().count() == result.accepted_count
     assert store.minute_counts().agg(F.sum("count")).first()[0] == result.accepted_count
 
@@ -118,11 +173,11 @@ def test_stream_in_several_batches_with_restart(spark, sf, scratch):
     for i in range(2):
         parts[i].coalesce(1).write.mode("append").parquet(landing)
     start_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert len(store.state().commits) == 2
+    assert store.state().commits == 2
     for i in range(2, 4):
         parts[i].coalesce(1).write.mode("append").parquet(landing)
     start_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
-    assert len(store.state().commits) == 4
+    assert store.state().commits == 4
     with_arrival = schema.T.StructType(
         list(ingest_jobs.ACCEPTED.fields) + [schema.T.StructField("received_at", schema.T.TimestampType())])
     accepted = store.report("accepted", with_arrival)
@@ -155,13 +210,12 @@ def test_state_survives_snapshots(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 3)
     store = LogStore(spark, scratch)
-    store.import_tables(two_rows(spark))
-    keys = [(NOW - dt.timedelta(days=40 - 2 * k), 0) for k in range(8)]
-    store.advance_horizons(keys)
+    store.import_tables(stored(spark, 2, 31))
+    for k in range(8):
+        store.advance_horizon(NOW - dt.timedelta(days=40 - 2 * k), 0)
     st = store.state()
-    assert st.latest == 8 and len(st.commits) == 9 and st.max_id == 2
-    assert store.files.list_names("_snapshots")
-    assert [r["id"] for r in store.logs().collect()] == [2]
+    assert (st.latest, st.commits, st.max_id) == (8, 9, 31)
+    assert store.files.list_names("_snapshots") and ids(store) == [2]
 
 
 def test_store_reads_prune_days(spark, scratch):
@@ -184,11 +238,11 @@ def test_stream_crash_before_marker_then_restart(spark, sf, scratch, monkeypatch
     real_mark = LogStore._mark
     calls = {"n": 0}
 
-    def crash_on_ingest(self, commit, **info):
+    def crash_on_ingest(self, **info):
         if info.get("kind") == "ingest" and calls["n"] == 0:
             calls["n"] += 1
             raise RuntimeError("stopped between the data and its marker")
-        return real_mark(self, commit, **info)
+        return real_mark(self, **info)
 
     monkeypatch.setattr(LogStore, "_mark", crash_on_ingest)
     query = start_ingest_stream(spark, f"{sf}/log_envelopes.parquet*", store, checkpoint)
