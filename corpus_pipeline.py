@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontamination, mixing, sharding, similarity, toxicity
+from loglens.llm.filtering import without
 from loglens.llm.queries import count_words, table
 from loglens.session import new_work_dir
 
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without words or without an id all stay.
     """
     copies = similarity.group_similar(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies.checkpoint(), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.columns import with_computed
+from loglens.llm.filtering import only
 from loglens.llm.graph import connected_components
 from loglens.llm.hashing import mix, window_hashes, word_hashes
 
@@ -68,7 +70,21 @@ def _part_signatures(shingles: np.ndarray, parts: int, deal: int) -> np.ndarray:
     return mix(sums + mix(names))[np.bincount(part, minlength=parts) > 0]
 
 
-def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarray) -> np.ndarray:
+def _fine_signatures(shingles: np.ndarray, parts: int, deal: int) -> np.ndarray:
+    """Four hashes for each part that is filled well enough.
+
+    A part is dealt into quarters, and each hash leaves out one of them. Parts
+    that differ in one shingle have a hash in common.
+    """
+    place = (mix(shingles + np.uint64(deal)) % np.uint64(4 * parts)).astype(np.int64)
+    sums, filled = np.zeros(4 * parts, np.uint64), np.bincount(place, minlength=4 * parts).reshape(parts, 4)
+    np.add.at(sums, place, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))
+    names = np.arange(4 * parts, dtype=np.uint64).reshape(parts, 4) + np.uint64(deal << 32)
+    sums = sums.reshape(parts, 4)
+    return mix(sums.sum(axis=1, keepdims=True) - sums + mix(names))[(filled > 0).sum(axis=1) > 1].ravel()
+
+
+def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarray, fine: bool = False) -> np.ndarray:
     """Hashes of which any two similar, unequal sets have at least one in common.
 
     Similar sets differ in at most d shingles. Dealt by hash into more than
@@ -76,7 +92,10 @@ def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarr
     If no more than e parts are empty, an equal one has shingles, hence the
     pair has a signature in common. Otherwise both sets are dealt again. The
     first deal leaves out ``frequent`` shingles, by which sets differ no more.
-    Unrelated sets hardly ever have a signature in common.
+
+    ``fine`` signatures are twice as many and cover twice as many shingles
+    each: of more than d / 2 + e parts, more than e differ in one shingle or
+    none. Sets that only share a passage hardly ever have one in common.
     """
     size, found = len(shingles), []
     rare = shingles[~_is_in(shingles, frequent)]
@@ -85,10 +104,10 @@ def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarr
         differing = int(2 * largest * (1 - similarity) / (1 + similarity))
         if not differing:
             continue  # equal sets only, and those are grouped beforehand
-        spare = 2 + differing // 8
+        spoilt, deals, each = (differing // 2, _fine_signatures, 4) if fine else (differing, _part_signatures, 1)
         for deal in range(_DEALS):
-            found.append(_part_signatures(shingles if deal else rare, differing + 1 + spare, level * _DEALS + deal))
-            if len(found[-1]) > differing:
+            found.append(deals(shingles if deal else rare, spoilt + 3 + differing // 8, level * _DEALS + deal))
+            if len(found[-1]) > spoilt * each:
                 break
         else:
             found.append(mix(np.array([level], np.uint64)))
@@ -197,11 +216,15 @@ def group_similar(documents: DataFrame, similarity: Fraction = Fraction(8, 10),
     texts = documents.select(F.col(key).cast("long").alias("node"), text)
     sets = with_computed(texts, F.col(text), "n_shingles long, digest binary", lambda data: _describe(data, shingle)).drop(text).checkpoint()
     distinct = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
-    # Sets that share a signature are linked one to the next, so a group of any size takes no memory.
-    following = Window.partitionBy("signature").orderBy("node")
-    near = _signatures(texts, text, shingle, similarity).select("node", F.lag("node").over(following).alias("before"))
-    clusters = connected_components(near.where("before != node").distinct())
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("node", "cluster").join(distinct, "node")
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, text, shingle))
+    clusters = _clusters(texts, text, shingle, similarity, frequent, fine=False)
+    large = clusters.groupBy("cluster").count().where(F.col("count") > block_rows).select("cluster")
+    if not large.isEmpty():
+        # Passages in common can string many sets together; finer signatures part them.
+        inside = clusters.join(large, "cluster").select("node").checkpoint()
+        parted = _clusters(only(texts, inside, "node"), text, shingle, similarity, frequent, fine=True)
+        clusters = clusters.join(large, "cluster", "left_anti").select("node", "cluster").union(parted)
+    clusters = clusters.join(distinct, "node")
     links = _links_of_clusters(texts, clusters.select("node", "cluster"), text, shingle, similarity, block_rows)
     components = connected_components(links)
     return sets.join(distinct.select("digest", F.col("node").alias("first")), "digest", "left").join(
@@ -214,15 +237,22 @@ def _describe(data: bytes | None, shingle: int) -> tuple[int, bytes]:
     return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _signatures(texts: DataFrame, text: str, shingle: int, similarity: Fraction) -> DataFrame:
-    """``signature`` and ``node``: a row for each signature of each text."""
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, text, shingle))
+def _clusters(texts: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast, fine: bool) -> DataFrame:
+    """``node`` and ``cluster`` of texts that signatures connect with others."""
+    # Sets that share a signature are linked one to the next, so a group of any size takes no memory.
+    following = Window.partitionBy("signature").orderBy("node")
+    near = _signatures(texts, text, shingle, similarity, frequent, fine).select("node", F.lag("node").over(following).alias("before"))
+    found = connected_components(near.where("before != node").distinct())
+    return found.union(found.select("component", "component").distinct()).toDF("node", "cluster")
+
 
+def _signatures(texts: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast, fine: bool) -> DataFrame:
+    """``signature`` and ``node``: a row for each signature of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [signatures_of(shingles_of(value.as_py(), shingle), similarity, frequent.value) for value in part.column(1)]
+                found = [signatures_of(shingles_of(value.as_py(), shingle), similarity, frequent.value, fine) for value in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found)), pa.array(np.repeat(part.column(0).to_numpy(), [len(f) for f in found]))],
                     names=["signature", "node"])
@@ -237,7 +267,7 @@ def _links_of_clusters(texts: DataFrame, clusters: DataFrame, text: str, shingle
     shingles = lambda rows: with_computed(rows, F.col(text), "shingles binary", lambda data: (shingles_of(data, shingle).tobytes(),)).drop(text)
     # The smallest node of a cluster stands in all its blocks and connects their groups.
     everywhere = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
-    members = shingles(texts.join(placed, "node")).withColumn("part", F.explode(everywhere))
+    members = shingles(only(texts, placed, "node")).withColumn("part", F.explode(everywhere))
     found = _search_blocks(members.select(F.struct("cluster", "part", F.lit(0).alias("other")).alias("block"), "node",
                                           F.lit(True).alias("asks"), "shingles"), similarity).checkpoint()
     large = placed.where("blocks > 1")
@@ -247,7 +277,7 @@ def _links_of_clusters(texts: DataFrame, clusters: DataFrame, text: str, shingle
     sizes = groups.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
     groups = groups.join(sizes, "cluster").withColumn("outside", F.col("group") != F.col("main"))
     asking = groups.where("outside").groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("askers"))
-    compared = shingles(texts.join(groups.join(asking, "cluster").select("cluster", "node", "own", "blocks", "outside", "askers"), "node"))
+    compared = shingles(only(texts, groups.join(asking, "cluster").select("cluster", "node", "own", "blocks", "outside", "askers").checkpoint(), "node"))
     asker = F.pmod(F.xxhash64("node", F.lit(1)), "askers").cast("int")
     questions = compared.where("outside").withColumn("at", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(i.alias("part"), asker.alias("other"))))).withColumn("asks", F.lit(True))

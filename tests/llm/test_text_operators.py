@@ -72,8 +72,9 @@ def test_similar_sets_have_a_signature_in_common():
         other = one[len(one) // 5:]
         frequent = np.sort(rng.permutation(one)[:size // 2])
         for left_out in (none, frequent, one):
-            common = np.intersect1d(*(similarity.signatures_of(s, Fraction(8, 10), left_out) for s in (one, other)))
-            assert len(common) or len(other) < 0.8 * len(one), size
+            for fine in (False, True):
+                common = np.intersect1d(*(similarity.signatures_of(s, Fraction(8, 10), left_out, fine) for s in (one, other)))
+                assert len(common) or len(other) < 0.8 * len(one), size
 
 
 def test_group_similar_without_rows(spark):
