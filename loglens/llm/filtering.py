@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 19
 
 
-def _may_be_in(keys: DataFrame, key: str) -> Column:
-    """False for most values of ``key`` that ``keys`` does not hold, true for all it holds.
+def _slots_of(keys: DataFrame, key: str) -> DataFrame:
+    """The slots that ``keys`` fall into: at most ``SLOTS`` integers, hence fit to broadcast.
 
-    The slots that keys fall into are sent along as half a megabyte at most.
     With very many keys all slots are taken, and every row passes.
     """
-    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(SLOTS)).cast("int")
-    taken = bytearray(SLOTS)
-    for row in keys.select(slot.alias("slot")).distinct().collect():
-        taken[row["slot"]] = 1
-    return F.substring(F.lit(bytes(taken)), slot + 1, F.lit(1)) == F.lit(b"\x01")
+    return F.broadcast(keys.select(_slot(key).alias("taken_slot")).distinct())
+
+
+def _slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(SLOTS)).cast("int")
 
 
 def only(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` joined with ``keys``; rows that cannot match are not shuffled."""
-    return rows.where(_may_be_in(keys, key)).join(keys, key)
+    return rows.join(_slots_of(keys, key), _slot(key) == F.col("taken_slot"), "left_semi").join(keys, key)
 
 
 def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` is not in ``keys``, nulls included; most are not shuffled."""
-    suspect = F.coalesce(_may_be_in(keys, key), F.lit(False))
-    return rows.where(~suspect).union(rows.where(suspect).join(keys, key, "left_anti").select(rows.columns))
+    slots, taken = _slots_of(keys, key), _slot(key) == F.col("taken_slot")
+    suspects = rows.join(slots, taken, "left_semi").join(keys, key, "left_anti")
+    return rows.join(slots, taken, "left_anti").union(suspects.select(rows.columns))
