@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +75,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", ke
     chosen = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna().orderBy(
         F.xxhash64(F.lit(seed), "key"), "label").limit(max_examples)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = with_computed(texts.join(F.broadcast(chosen), "key").select("key", "label", "text"), F.col("text"),
-                         "slots binary", lambda data: (features_of(data).tobytes(),)).drop("text").collect()
-    examples = [(np.frombuffer(r["slots"], np.int32), r["label"]) for r in sorted(rows)]
-    model, order = FtrlModel(), np.random.default_rng(seed)
+    found = with_computed(texts.join(F.broadcast(chosen), "key").select("key", "label", "text"), F.col("text"),
+                         "slots binary", lambda data: (features_of(data).tobytes(),)).drop("text").toArrow()
+    order = pc.sort_indices(found, [(column, "ascending") for column in found.column_names]).to_pylist()
+    examples = [(np.frombuffer(found["slots"][i].as_buffer(), np.int32), found["label"][i].as_py()) for i in order]
+    model, rng = FtrlModel(), np.random.default_rng(seed)
     for _ in range(passes):
-        for i in order.permutation(len(examples)):
+        for i in rng.permutation(len(examples)):
             model.learn(*examples[i])
     return model.sparse()
 
