@@ -58,7 +58,7 @@ def frequent_shingles(documents: DataFrame, text: str, shingle: int, most: int =
 
     counted = documents.select(F.col(text).cast("binary")).mapInArrow(count, "shingle long, n long")
     rows = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).select("shingle")
-    return np.sort(np.array([r[0] for r in rows.collect()], np.int64).view(np.uint64))
+    return np.sort(rows.toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
 def _part_signatures(shingles: np.ndarray, parts: int, deal: int) -> np.ndarray:
@@ -239,10 +239,10 @@ def _describe(data: bytes | None, shingle: int) -> tuple[int, bytes]:
 
 def _clusters(texts: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast, fine: bool) -> DataFrame:
     """``node`` and ``cluster`` of texts that signatures connect with others."""
-    # Sets that share a signature are linked one to the next, so a group of any size takes no memory.
-    following = Window.partitionBy("signature").orderBy("node")
-    near = _signatures(texts, text, shingle, similarity, frequent, fine).select("node", F.lag("node").over(following).alias("before"))
-    found = connected_components(near.where("before != node").distinct())
+    # Sets that share a signature are linked with the first of them: no pairs, and few turns to connect them.
+    so_far = Window.partitionBy("signature").orderBy("node")
+    near = _signatures(texts, text, shingle, similarity, frequent, fine).select("node", F.min("node").over(so_far).alias("first"))
+    found = connected_components(near.where("first != node").distinct())
     return found.union(found.select("component", "component").distinct()).toDF("node", "cluster")
 
 
