@@ -112,8 +112,7 @@ def union_rollup_and_edges(spark: SparkSession, tables_dir: str, since=DEFAULT_S
 
 
 def count_exact_range(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE, until=DEFAULT_UNTIL,
-                      bucket: str = "5m", group_by=None, service="order-gateway",
-                      level="error") -> DataFrame:
+                      bucket: str = "5m", group_by=None, service=None, level=None) -> DataFrame:
     return rollup.count_exact_range(logs_table(spark, tables_dir), minute_counts_table(spark, tables_dir),
                                     since, until, bucket, group_by, service, level)
 
@@ -202,27 +201,26 @@ GROUP BY ALL
 """
 
 
-def _exact_range_sql(group: str, key_filter: str) -> str:
+def _exact_range_sql(group: str) -> str:
     return f"""
 WITH bag AS (
   SELECT bucket_start AS "at", service, level, count AS weight FROM minute_counts
   WHERE bucket_start >= TIMESTAMPTZ '2024-01-05 00:14:00+00'
-    AND bucket_start <  TIMESTAMPTZ '2024-01-20 01:53:00+00' {key_filter}
+    AND bucket_start <  TIMESTAMPTZ '2024-01-20 01:53:00+00'
   UNION ALL
   SELECT timestamp AS "at", service, level, 1 AS weight FROM log_records
   WHERE ((timestamp >= TIMESTAMPTZ '2024-01-05 00:13:30+00'
           AND timestamp < TIMESTAMPTZ '2024-01-05 00:14:00+00')
       OR (timestamp >= TIMESTAMPTZ '2024-01-20 01:53:00+00'
-          AND timestamp < TIMESTAMPTZ '2024-01-20 01:53:30+00')) {key_filter})
+          AND timestamp < TIMESTAMPTZ '2024-01-20 01:53:30+00')))
 SELECT {_bucket_sql('"at"', 300_000)} AS start, {group} AS "group", CAST(sum(weight) AS BIGINT) AS count
 FROM bag GROUP BY ALL HAVING sum(weight) > 0
 """
 
 
-COUNT_EXACT_RANGE_SQL = _exact_range_sql(
-    "CAST(NULL AS VARCHAR)", "AND service = 'order-gateway' AND level = 'error'")
+COUNT_EXACT_RANGE_SQL = _exact_range_sql("CAST(NULL AS VARCHAR)")
 
-AGGREGATE_LOGS_SQL = _exact_range_sql("service", "")
+AGGREGATE_LOGS_SQL = _exact_range_sql("service")
 
 RECONCILE_ROLLUP_WITH_RAW_SQL = f"""
 WITH r AS (SELECT bucket_start, service, level, sum(count) AS c FROM minute_counts GROUP BY ALL),

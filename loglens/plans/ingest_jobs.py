@@ -30,7 +30,7 @@ def quarantine_bad_batches(spark: SparkSession, tables_dir: str, out_dir: str |
     dead-letter table (``out_dir`` or a fresh folder) and read back."""
     bad = ingest.quarantine_bad_batches(envelopes_table(spark, tables_dir))
     out = out_dir or new_work_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(out)
+    bad.write.parquet(out)
     return spark.read.schema(bad.schema).parquet(out)
 
 

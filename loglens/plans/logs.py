@@ -93,7 +93,7 @@ def export_logs_json(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or new_work_dir(spark, "export")
     rendered = render.export_logs_json(logs_table(spark, tables_dir))
-    rendered.select("json").write.mode("overwrite").text(out)
+    rendered.select("json").write.text(out)
     from pyspark.sql import functions as F
 
     back = spark.read.text(out)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from loglens.plans import histograms, logs, retention
+from loglens.plans import analysis, histograms, logs, retention
 from tests.conftest import same_rows
 
 CASES = [
@@ -42,6 +42,11 @@ CASES = [
     (logs.walk_all_pages, logs.WALK_ALL_PAGES_SQL),
     (histograms.union_rollup_and_edges, histograms.UNION_ROLLUP_AND_EDGES_SQL),
     (histograms.error_rate_by_service_daily, histograms.ERROR_RATE_BY_SERVICE_DAILY_SQL),
+    (analysis.duration_percentiles_daily, analysis.DURATION_PERCENTILES_DAILY_SQL),
+    (analysis.error_bursts, analysis.ERROR_BURSTS_SQL),
+    (analysis.find_resent_logs, analysis.FIND_RESENT_LOGS_SQL),
+    (analysis.message_patterns, analysis.MESSAGE_PATTERNS_SQL),
+    (analysis.services_failing_together, analysis.SERVICES_FAILING_TOGETHER_SQL),
 ]
 
 
