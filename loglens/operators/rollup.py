@@ -30,6 +30,15 @@ def merge_minute_rollup(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*KEY).agg(F.sum("count").cast("long").alias("count"))
 
 
+def repair_minute_rollup(logs: DataFrame, counts: DataFrame, complete_from) -> DataFrame:
+    """One count per key: the stored counts of minutes before
+    ``complete_from``, whose logs may have expired, and a fresh count of the
+    logs from then on. ``complete_from`` is rounded up to a whole minute."""
+    start = F.lit(ceil_minute(complete_from))
+    return merge_minute_rollup(counts.where(F.col("bucket_start") < start)).unionByName(
+        build_minute_rollup(logs.where(F.col("timestamp") >= start)))
+
+
 def _key_filters(service=None, level=None):
     cond = F.lit(True)
     if service is not None:

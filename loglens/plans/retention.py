@@ -26,6 +26,15 @@ def expire_logs(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return store.logs()
 
 
+def repair_minute_rollup(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
+                         days=schema.DEFAULT_RETENTION_DAYS, store_dir: str | None = None) -> DataFrame:
+    """Correct the minute counts from the logs where retention has not
+    removed any, and store the result as the rollup's new state."""
+    store = attached_store(spark, tables_dir, store_dir)
+    store.repair_rollup(retention.retention_cutoff(now, days))
+    return store.minute_counts().select("bucket_start", "service", "level", "count")
+
+
 def oldest_expired_logs(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF,
                         limit: int = schema.RETENTION_BATCH_SIZE) -> DataFrame:
     return search.oldest_expired_logs(logs_table(spark, tables_dir), cutoff, limit)
@@ -65,7 +74,6 @@ def expire_in_batches(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return rounds.select("id", "timestamp", "round")
 
 
-
 # DuckDB statements that state the results of the jobs above with their
 # default parameters, over the tables registered as views by name.
 EXPIRE_LOGS_SQL = """
@@ -73,6 +81,14 @@ SELECT id, timestamp, level, service, message, attributes FROM log_records
 WHERE timestamp >= TIMESTAMPTZ '2024-01-01 12:00:00+00'
 """
 
+REPAIR_MINUTE_ROLLUP_SQL = """
+SELECT bucket_start, service, level, CAST(sum(count) AS BIGINT) AS count FROM minute_counts
+WHERE bucket_start < TIMESTAMPTZ '2024-01-01 12:00:00+00' GROUP BY ALL
+UNION ALL
+SELECT date_trunc('minute', timestamp) AS bucket_start, service, level, count(*) AS count FROM log_records
+WHERE timestamp >= TIMESTAMPTZ '2024-01-01 12:00:00+00' GROUP BY ALL
+"""
+
 OLDEST_EXPIRED_LOGS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY timestamp, id) AS INTEGER) AS position, id, timestamp
 FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00'

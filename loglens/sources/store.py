@@ -7,25 +7,28 @@ Layout under ``root``::
     receipts/ rejections/ quarantine/ commit=C/    ingest reports
     _commits/C.json                                commit markers
 
-A commit writes all of its partitions first and its marker last. Readers
-fold the markers once per query and read only ``commit <= latest``, so a
-batch whose writes were cut short is invisible, and a replay of that commit
-overwrites exactly its own partitions (dynamic partition overwrite) before
-writing the marker. Committed commits are never rewritten, so re-running a
-finished batch is a no-op. One writer at a time, as with a single ingest
-service.
+``C`` numbers an attempt to write: each attempt has folders of its own and
+writes its marker last. Readers fold the markers once per query and read only
+the folders that these name, so a batch whose writes were cut short is
+invisible, and a finished batch is known by its name and not run again.
 
 Retention never rewrites rows in place. A retention commit moves the
 *horizon*, a key (timestamp, id) in oldest-first order: readers keep only
 rows after it, which reaches Parquet as a timestamp predicate and prunes
-whole days. ``compact`` later drops the day folders wholly behind the
-horizon and rewrites the one day it cuts through.
+whole days. ``compact`` copies the one day that the horizon cuts through, and
+``merge_small_files`` the days that lie in many small files. A copy names what
+it replaces and the commit that it was taken at: retention that ran meanwhile
+still applies to it, and of two copies of the same rows the first one counts.
+
+Folders that no reader needs any more are deleted only by the ``LogStore``
+object that wrote them; ``compact`` returns the others for their owner.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -41,6 +44,11 @@ from loglens.session import prepare_session
 
 _MAX_ID = 2**63 - 1
 
+_MARKING = threading.Lock()
+
+# Files that a merge writes are about this large.
+MERGED_FILE_BYTES = 128 * 1024 * 1024
+
 # A snapshot of the folded commit markers is written every this many commits.
 SNAPSHOT_EVERY = 64
 
@@ -62,22 +70,15 @@ class _Files:
     def exists(self, rel: str) -> bool:
         return bool(self._fs.exists(self.path(rel)))
 
-    def write_text(self, rel: str, text: str) -> None:
-        tmp = self.path(rel + ".tmp")
-        out = self._fs.create(tmp, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if self._fs.exists(self.path(rel)):
-            self._fs.delete(self.path(rel), False)
-        self._fs.rename(tmp, self.path(rel))
-
     def create_text(self, rel: str, text: str) -> bool:
         """Write a file that must be new; False if it is already there."""
-        tmp = f"{rel}.{uuid.uuid4().hex}"
-        self.write_text(tmp, text)
-        if not self.exists(rel) and self._fs.rename(self.path(tmp), self.path(rel)):
+        tmp = self.path(f"{rel}.{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if not self.exists(rel) and self._fs.rename(tmp, self.path(rel)):
             return True
-        self._fs.delete(self.path(tmp), False)
+        self._fs.delete(tmp, False)
         return False
 
     def read_text(self, rel: str) -> str:
@@ -96,6 +97,10 @@ class _Files:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(rel))]
 
+    def list_sizes(self, rel: str) -> list[int]:
+        """Bytes of each data file in a folder."""
+        return [s.getLen() for s in self._fs.listStatus(self.path(rel)) if s.getPath().getName().startswith("part-")]
+
     def delete(self, rel: str) -> None:
         self._fs.delete(self.path(rel), True)
 
@@ -134,6 +139,13 @@ class LogStore:
         self.spark = prepare_session(spark)
         self.root = root.rstrip("/")
         self.files = _Files(spark, self.root)
+        self._own_writes: set[int] = set()
+
+    def _new_write(self) -> int:
+        """A folder number of its own for each attempt to write."""
+        write = uuid.uuid4().int >> 66
+        self._own_writes.add(write)
+        return write
 
     # ------------------------------------------------------------ state
     def state(self) -> StoreState:
@@ -152,9 +164,14 @@ class LogStore:
     @staticmethod
     def _fold(st: StoreState, commit: int, marker: dict) -> None:
         st.latest, st.commits = commit, st.commits + 1
+        replaced = marker.get("replaced") or {}
+        if (not set(marker.get("merged", ())) <= set(st.counted)
+                or any(set(writes) & set(st.replaced.get(day, ())) for day, writes in replaced.items())
+                or (marker.get("copies_base") and st.base_logs is None)):
+            return  # a copy of something that another copy has replaced meanwhile
         st.max_id = max(st.max_id, marker.get("max_id") or 0)
         if "write" in marker:
-            st.writes[marker["write"]] = commit
+            st.writes[marker["write"]] = marker.get("as_of", commit)
         if marker.get("batch") is not None:
             st.batches[marker["batch"]] = marker["write"]
         if "merged" in marker:
@@ -162,7 +179,7 @@ class LogStore:
             st.base_counts = None
         if marker.get("counts"):
             st.counted.append(marker["write"])
-        for day, writes in (marker.get("replaced") or {}).items():
+        for day, writes in replaced.items():
             st.replaced[day] = st.replaced.get(day, []) + writes
         if "base_logs" in marker:
             st.base_logs, st.base_commit = marker["base_logs"], commit
@@ -175,13 +192,16 @@ class LogStore:
 
     def _mark(self, **info) -> int:
         """Commit: everything that ``info`` names becomes visible at once.
-        The number is taken only now, so work in progress never holds one."""
-        commit = self.state().latest + 1
-        while not self.files.create_text(f"_commits/{commit:020d}.json", json.dumps(info)):
-            commit += 1
-        if commit > 0 and commit % SNAPSHOT_EVERY == 0:
-            st = self.state()
-            self.files.write_text(f"_snapshots/{st.latest:020d}.json", json.dumps(asdict(st)))
+        The number is taken only now, so work in progress never holds one.
+        Threads take turns; between processes the file system has to refuse
+        renaming onto an existing file, as HDFS does."""
+        with _MARKING:
+            commit = self.state().latest + 1
+            while not self.files.create_text(f"_commits/{commit:020d}.json", json.dumps(info)):
+                commit += 1
+            if commit > 0 and commit % SNAPSHOT_EVERY == 0:
+                st = self.state()
+                self.files.create_text(f"_snapshots/{st.latest:020d}.json", json.dumps(asdict(st)))
         return commit
 
     # ------------------------------------------------------------ reads
@@ -280,21 +300,25 @@ class LogStore:
 
     # ------------------------------------------------------------ writes
     def _write(self, df: DataFrame, rel: str, write: int, by_day: bool = False,
-               cluster: bool = False) -> None:
+               cluster: bool = False, slices: dict[str, int] | None = None) -> None:
         out = df.withColumn("commit", F.lit(write).cast("long"))
         parts = ["commit"]
         if by_day:
             out = out.withColumn("day", F.date_format(F.col("timestamp"), "yyyy-MM-dd"))
             parts = ["day", "commit"]
-            if cluster:
+            if slices:
+                # One file per slice of a day's time.
+                count = F.create_map(*[F.lit(x) for pair in slices.items() for x in pair])[F.col("day")]
+                second = F.pmod(F.unix_seconds("timestamp"), F.lit(86_400))
+                out = out.repartition("day", F.floor(second * count / 86_400))
+            elif cluster:
                 # Unordered input: give each task a slice of time, so a day
                 # is written by few tasks instead of every task.
                 out = out.repartitionByRange("timestamp", "id")
             # Rows land sorted by time, so Parquet row-group statistics
             # prune the time predicates of searches and retention.
             out = out.sortWithinPartitions("day", "timestamp", "id")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(f"{self.root}/{rel}"))
+        out.write.mode("append").partitionBy(*parts).parquet(f"{self.root}/{rel}")
 
     def attach(self, logs_path: str | None = None, counts_path: str | None = None) -> int:
         """Adopt existing tables as the store's starting state without
@@ -309,7 +333,7 @@ class LogStore:
 
     def import_tables(self, logs: DataFrame | None = None, minute_counts: DataFrame | None = None) -> int:
         """Load existing tables as one commit; returns its number."""
-        write, max_id = _new_write(), 0
+        write, max_id = self._new_write(), 0
         if logs is not None:
             logs = logs.select(*schema.LOG_COLUMNS)
             self._write(logs, "logs", write, by_day=True, cluster=True)
@@ -330,7 +354,7 @@ class LogStore:
         meanwhile; if another ingest has, the batch is refused and must be
         run again, because ids would repeat.
         """
-        write = _new_write()
+        write = self._new_write()
         for name, df in (reports or {}).items():
             self._write(df, name, write)
         self._write(logs.select(*schema.LOG_COLUMNS), "logs", write, by_day=True)
@@ -349,55 +373,99 @@ class LogStore:
         return self.advance_horizon(cutoff - dt.timedelta(microseconds=1), _MAX_ID)
 
     def merge_rollup(self) -> int:
-        """Fold every committed batch of minute counts into one row per key,
-        stored as a new commit. It names the batches it merged: they stop
-        being read, and those committed meanwhile still add up."""
+        """Fold every committed batch of minute counts into one row per key."""
         from loglens.operators.rollup import merge_minute_rollup
 
-        st, write = self.state(), _new_write()
-        merged = merge_minute_rollup(self.minute_counts(st)).withColumn("batch_id", F.lit(write).cast("long"))
-        self._write(merged.select(*schema.MINUTE_COUNTS.names), "rollup", write)
+        st = self.state()
+        return self._replace_counts(st, merge_minute_rollup(self.minute_counts(st)))
+
+    def repair_rollup(self, complete_from: dt.datetime) -> int:
+        """Count the logs anew from ``complete_from`` on, where none have
+        expired, and keep the stored counts of the minutes before."""
+        from loglens.operators.rollup import repair_minute_rollup
+
+        st = self.state()
+        return self._replace_counts(st, repair_minute_rollup(
+            self.logs(st, since=complete_from), self.minute_counts(st), complete_from))
+
+    def _replace_counts(self, st: StoreState, counts: DataFrame) -> int:
+        """Commit ``counts`` in place of those in ``st``. The marker names
+        these; counts committed meanwhile still add up."""
+        write = self._new_write()
+        counts = counts.withColumn("batch_id", F.lit(write).cast("long"))
+        self._write(counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
         return self._mark(kind="merge", write=write, counts=True, merged=st.counted)
 
-    def compact(self) -> None:
-        """Physically drop what retention hides: day folders wholly behind
-        the horizon of their commit are deleted, and those it cuts through
-        are copied once. Rows committed after the retention stay as they are."""
+    def _folders(self, st: StoreState) -> list[tuple[str, int]]:
+        """Day and write of every committed folder of log rows."""
+        days = [n[4:] for n in self.files.list_names("logs") if n.startswith("day=")]
+        found = [(day, int(n[7:])) for day in days for n in self.files.list_names(f"logs/day={day}")
+                 if n.startswith("commit=")]
+        return [(day, write) for day, write in found if write in st.writes]
+
+    def _copy_days(self, st: StoreState, due: dict[str, list[int]], slices: dict[str, int] | None = None) -> None:
+        """Commit one copy of the rows that the writes in ``due`` hold for
+        each day, in their place."""
+        write = self._new_write()
+        rows = self._stored(st).where(reduce(or_, (
+            (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in due.items())))
+        self._write(rows.select(*schema.LOG_COLUMNS), "logs", write, by_day=True, slices=slices)
+        self._mark(kind="compact", write=write, replaced=due, as_of=st.latest)
+
+    def merge_small_files(self, file_bytes: int = MERGED_FILE_BYTES) -> None:
+        """Write each day that lies in more files than its size needs anew,
+        in files of about ``file_bytes``. No row changes, and a second run
+        finds nothing to do. The old files stay for queries that still read
+        them; the next ``compact`` takes care of them."""
+        st = self.state()
+        writes: dict[str, list[int]] = {}
+        sizes: dict[str, list[int]] = {}
+        for day, write in self._folders(st):
+            key = st.horizon_of(st.writes[write])
+            if write not in st.replaced.get(day, ()) and not (key and day < _day_of(key)):
+                writes.setdefault(day, []).append(write)
+                sizes.setdefault(day, []).extend(self.files.list_sizes(f"logs/day={day}/commit={write}"))
+        slices = {day: 1 + sum(files) // file_bytes for day, files in sizes.items()}
+        due = {day: found for day, found in writes.items() if len(sizes[day]) > slices[day]}
+        if due:
+            self._copy_days(st, due, slices)
+
+    def compact(self) -> list[str]:
+        """Copy the days that retention cuts through without the expired
+        rows, and delete folders that hold nothing readable. Rows committed
+        after the retention stay as they are.
+
+        Only folders that this object wrote are deleted. The result lists
+        the others, for whoever owns the store's files.
+        """
         from loglens.sources.tables import read_logs
 
         st = self.state()
-        if not st.horizons:
-            return
         if st.base_logs and (key := st.horizon_of(st.base_commit)):
             # Copy the attached table's surviving rows into the store once,
             # then stop reading it.
-            write = _new_write()
+            write = self._new_write()
             self._write(read_logs(self.spark, st.base_logs).where(self._after(key)), "logs", write, by_day=True, cluster=True)
-            self._mark(kind="compact", write=write, base_logs=None)
+            self._mark(kind="compact", write=write, base_logs=None, copies_base=True, as_of=st.latest)
             st = self.state()
-        behind, cut = [], {}
-        for day in (n[4:] for n in self.files.list_names("logs") if n.startswith("day=")):
-            for folder in self.files.list_names(f"logs/day={day}"):
-                write = int(folder.rpartition("=")[2]) if folder.startswith("commit=") else None
-                key = st.horizon_of(st.writes[write]) if write in st.writes else None
-                if key and (day < _day_of(key) or write in st.replaced.get(day, ())):
-                    behind.append(f"logs/day={day}/{folder}")
-                elif key and day == _day_of(key):
-                    cut.setdefault(day, []).append(write)
+        cut: dict[str, list[int]] = {}
+        for day, write in self._folders(st):
+            key = st.horizon_of(st.writes[write])
+            if key and day == _day_of(key) and write not in st.replaced.get(day, ()):
+                cut.setdefault(day, []).append(write)
         if cut:
-            write = _new_write()
-            rows = self._stored(st).where(reduce(or_, (
-                (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in cut.items())))
-            self._write(rows.select(*schema.LOG_COLUMNS), "logs", write, by_day=True)
-            self._mark(kind="compact", write=write, replaced=cut)
-            behind += [f"logs/day={day}/commit={w}" for day, writes in cut.items() for w in writes]
-        for folder in behind:
-            self.files.delete(folder)
-
-
-def _new_write() -> int:
-    """A folder number of its own for each attempt to write."""
-    return uuid.uuid4().int >> 66
+            self._copy_days(st, cut)
+            st = self.state()
+        left = []
+        for day, write in self._folders(st):
+            key = st.horizon_of(st.writes[write])
+            if write in st.replaced.get(day, ()) or (key and day < _day_of(key)):
+                folder = f"logs/day={day}/commit={write}"
+                if write in self._own_writes:
+                    self.files.delete(folder)
+                else:
+                    left.append(f"{self.root}/{folder}")
+        return left
 
 
 def _day_of(key: tuple[int, int]) -> str:

@@ -1,12 +1,10 @@
 """Continuous ingest: request bodies arrive as a stream and each micro-batch
 is validated and committed to a log store exactly like a batch ingest.
 
-The stream's own checkpoint records which input each micro-batch read; the
-store commit of micro-batch ``e`` is number ``first + e``, fixed the first
-time the stream starts. A restart replays an unfinished micro-batch with the
-same input and the same commit number, so the replay either overwrites its
-own partial output or, when the commit is already in, does nothing: no
-batch is lost or counted twice.
+The stream's own checkpoint records which input each micro-batch read, and the
+store knows a micro-batch by that checkpoint and its number. A restart replays
+an unfinished micro-batch with the same input; if its commit is already in,
+the replay does nothing: no batch is lost or counted twice.
 
 The minute counts need no streaming state: each micro-batch writes its own
 counts and readers add them up per key. That keeps every late entry, however
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schema
+from loglens.operators.retention import retention_cutoff
 from loglens.operators.rollup import merge_minute_rollup
 from loglens.plans.ingest import ingest_into_store
 from loglens.plans.ingest_jobs import ACCEPTED
@@ -79,6 +78,28 @@ def run_ingest_stream(spark: SparkSession, envelopes_path: str, store_dir: str |
     return store
 
 
+def ingest_beside_retention(spark: SparkSession, envelopes_path: str, store: LogStore, checkpoint_dir: str,
+                            now, days: int = schema.DEFAULT_RETENTION_DAYS, every_seconds: int = 60,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Ingest every envelope file available now while retention runs on the
+    same store, then run retention once more.
+
+    Retention hides rows stored by then, so an old entry that is accepted
+    later stays until the next run. Either side may be stopped and started
+    again: finished micro-batches are known, and retention can be repeated.
+    """
+    cutoff = retention_cutoff(now, days)
+    query = start_ingest_stream(spark, envelopes_path, store, checkpoint_dir,
+                                max_files_per_trigger=max_files_per_trigger)
+    try:
+        store.expire_before(cutoff)
+        while not query.awaitTermination(every_seconds):
+            store.expire_before(cutoff)
+    finally:
+        query.stop()
+    store.expire_before(cutoff)
+
+
 def _envelopes_path(tables_dir: str) -> str:
     # A file stream source watches a folder or a glob; the glob admits both
     # a single Parquet file and a folder of files under that name.

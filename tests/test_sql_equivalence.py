@@ -32,6 +32,7 @@ CASES = [
     (logs.latest_logs_per_service, logs.LATEST_LOGS_PER_SERVICE_SQL),
     (retention.oldest_expired_logs, retention.OLDEST_EXPIRED_LOGS_SQL),
     (retention.expire_logs, retention.EXPIRE_LOGS_SQL),
+    (retention.repair_minute_rollup, retention.REPAIR_MINUTE_ROLLUP_SQL),
     (retention.remove_expired_batch, retention.REMOVE_EXPIRED_BATCH_SQL),
     (retention.expire_in_batches, retention.EXPIRE_IN_BATCHES_SQL),
     (logs.scan_logs, logs.SCAN_LOGS_SQL),

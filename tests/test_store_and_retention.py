@@ -259,3 +259,71 @@ def test_stream_crash_before_marker_then_restart(spark, sf, scratch, monkeypatch
     assert store.report("receipts", schema.T.StructType([
         schema.T.StructField("request_id", schema.T.StringType())])).count() == \
         envelopes_table(spark, sf).count()
+
+
+def files_per_day(store):
+    """Data files that readers open, by day."""
+    found = {}
+    for name in store.logs().inputFiles():
+        day = name.split("day=")[1][:10]
+        found[day] = found.get(day, 0) + 1
+    return found
+
+
+def test_merging_small_files_changes_no_row(spark, scratch):
+    store = LogStore(spark, scratch)
+    for k in range(4):
+        store.import_tables(stored(spark, 1, 2, 20).withColumn("id", F.col("id") + 100 * k))
+    before = sorted(map(str, store.logs().collect()))
+    store.merge_small_files()
+    commits = store.state().commits
+    assert sorted(map(str, store.logs().collect())) == before and len(before) == 12
+    store.merge_small_files()
+    assert store.state().commits == commits
+    assert store.compact() == [] and set(files_per_day(store).values()) == {1}
+    assert sorted(map(str, store.logs().collect())) == before
+
+
+@pytest.mark.parametrize("meanwhile", ["expire", "append", "merge"])
+def test_commits_during_a_merge_hold(spark, scratch, monkeypatch, meanwhile):
+    store, other = LogStore(spark, scratch), LogStore(spark, scratch)
+    store.import_tables(stored(spark, 1, 20))
+    store.import_tables(stored(spark, 2, 21))
+    write = LogStore._write
+
+    def write_then_interfere(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        monkeypatch.setattr(LogStore, "_write", write)
+        {"expire": lambda: other.expire_before(NOW - dt.timedelta(days=9)),
+         "append": lambda: other.import_tables(stored(spark, 3)),
+         "merge": other.merge_small_files}[meanwhile]()
+
+    store.import_tables(stored(spark, 1).withColumn("id", F.lit(50)))
+    monkeypatch.setattr(LogStore, "_write", write_then_interfere)
+    store.merge_small_files()
+    expected = {"expire": [1, 2, 50], "append": [1, 2, 3, 20, 21, 50], "merge": [1, 2, 20, 21, 50]}[meanwhile]
+    assert ids(store) == expected
+    store.compact()
+    assert ids(store) == expected
+
+
+def test_folders_of_other_runs_are_listed_not_deleted(spark, scratch):
+    LogStore(spark, scratch).import_tables(stored(spark, 1, 40))
+    store = LogStore(spark, scratch)
+    store.expire_before(NOW - dt.timedelta(days=9))
+    left = store.compact()
+    assert len(left) == 1 and "day=2023-12-22" in left[0] and spark.read.parquet(left[0]).count() == 1
+    assert ids(store) == [1]
+
+
+def test_service_loses_nothing_beside_retention(spark, scratch):
+    from loglens.streaming.jobs import ingest_beside_retention
+
+    store, landing = LogStore(spark, f"{scratch}/store"), f"{scratch}/landing"
+    store.import_tables(stored(spark, 1, 8, 40))
+    for i in range(3):
+        envelope(spark, f"r{i}", f"a{i}").coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):  # the second run finds nothing new
+        ingest_beside_retention(spark, landing, store, f"{scratch}/stream", NOW, 30, every_seconds=1, max_files_per_trigger=1)
+        assert ids(store) == [1, 8, 41, 42, 43]
+        assert store.minute_counts().agg(F.sum("count")).first()[0] == 3
