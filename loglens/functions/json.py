@@ -32,9 +32,9 @@ def field(obj: Column, name: str) -> Column:
 def js_number_text(x: Column) -> Column:
     """Render a double the way JavaScript's ``String(number)`` does.
 
-    Spark prints doubles as Java does ('1000.0', '1.0E21', '2.5E-8'); both
-    print the shortest digits that read back as the same double, so only the
-    layout differs. Write the value as 0.D x 10^n (D without leading or
+    Spark prints doubles as Java does ('1000.0', '1.0E21', '2.5E-8'). Java may
+    print a digit more than reading back the same double takes ('4.9E-324'),
+    so one digit less is tried first. Write the value as 0.D x 10^n (D without leading or
     trailing zeros, k digits) and lay it out by JavaScript's rules: plain
     digits for -6 < n <= 21, otherwise d.ddd e+/-(n-1).
     """
@@ -47,14 +47,21 @@ def js_number_text(x: Column) -> Column:
     no_lead = F.regexp_replace(raw, r"^0+", "")
     lead_zeros = F.length(raw) - F.length(no_lead)
     digits = F.regexp_replace(no_lead, r"0+$", "")
-    k = F.length(digits)
     n = F.length(int_part) + exp10 - lead_zeros
+    unit = n - F.length(digits) + 1
+    fewer = F.floor((digits.try_cast("long") + 5) / 10).cast("string")
+    same = (F.length(digits) > 1) & (F.concat(fewer, F.lit("E"), unit.cast("string")).try_cast("double") == F.abs(x))
+    n = F.when(same, F.length(fewer) + unit).otherwise(n)
+    digits = F.when(same, F.regexp_replace(fewer, r"0+$", "")).otherwise(digits)
+    k = F.length(digits)
     e = n - 1
     exp_text = F.concat(
         F.lit("e"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("-")),
         F.abs(e).cast("string"))
+    endless = F.abs(x) == F.lit(float("inf"))
     body = (
-        F.when(k == 0, F.lit("0"))
+        F.when(endless, F.lit("Infinity"))
+        .when(k == 0, F.lit("0"))
         .when((k <= n) & (n <= 21), F.concat(digits, F.repeat(F.lit("0"), n - k)))
         .when((n > 0) & (n <= 21),
               F.concat(F.substr(digits, F.lit(1), n), F.lit("."),
@@ -66,4 +73,4 @@ def js_number_text(x: Column) -> Column:
                             F.substr(digits, F.lit(2)), exp_text))
     )
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when((x < 0) & (k > 0), F.lit("-")).otherwise(F.lit("")), body))
+        F.concat(F.when((x < 0) & (endless | (k > 0)), F.lit("-")).otherwise(F.lit("")), body))

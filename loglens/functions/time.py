@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted instant text: date, 'T', time, optional 1 to 3 fraction
-# digits, then 'Z' or a +HH:MM / -HH:MM offset. The whole text must match;
+# digits, then 'Z' or an offset from -23:59 to +23:59. The whole text must match;
 # \z (not $) so that a final newline is refused.
 ISO_INSTANT_REGEX = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,3})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+    r"(\.[0-9]{1,3})?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 _ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 _PY_ISO_INSTANT = re.compile(ISO_INSTANT_REGEX.replace(r"\z", r"\Z"))
@@ -40,12 +40,16 @@ def floor_minute(ts: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """UTC instant of an accepted ISO text, else null.
 
-    Calendar-impossible values (Feb 30, hour 24) parse to null.
+    Calendar-impossible values (Feb 30, hour 24) parse to null. The local
+    part is read as UTC and the offset subtracted, because Spark's own parser
+    refuses offsets beyond 18 hours.
     """
-    return F.when(
-        text.rlike(ISO_INSTANT_REGEX),
-        F.try_to_timestamp(text, F.lit(_ISO_INSTANT_FORMAT)),
-    )
+    local = F.concat(F.regexp_extract(text, r"^(.{19}(\.[0-9]+)?)", 1), F.lit("Z"))
+    part = lambda start, length: F.substring(text, start, length).try_cast("int")
+    minutes = F.when(text.endswith("Z"), 0).otherwise(
+        F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1) * (part(-5, 2) * 60 + part(-2, 2)))
+    micros = F.unix_micros(F.try_to_timestamp(local, F.lit(_ISO_INSTANT_FORMAT)))
+    return F.when(text.rlike(ISO_INSTANT_REGEX), F.timestamp_micros(micros - minutes.cast("long") * 60_000_000))
 
 
 def iso_millis_text(ts: Column) -> Column:
