@@ -164,13 +164,14 @@ def spanning_links(sets: list[np.ndarray], queries: np.ndarray, similarity: Frac
     """Links that connect the same sets as all links of the queries do.
 
     Sets that are already connected are not compared again. A link between two
-    groups has an end outside the largest group, so sets that have joined it
-    need no search of their own.
+    groups has an end outside the largest group. If all sets are queries, those
+    that have joined it therefore need no search of their own; otherwise that
+    end may be no query, and every query is searched.
     """
     index, group, links = InvertedIndex(sets), np.arange(len(sets)), []
-    waiting = queries.copy()
+    waiting, all_ask = queries.copy(), queries.all()
     while waiting.any():
-        largest = np.bincount(group).argmax()
+        largest = np.bincount(group).argmax() if all_ask else -1
         outside = np.flatnonzero(waiting & (group != largest))
         if not outside.size:
             break

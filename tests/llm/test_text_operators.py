@@ -65,6 +65,13 @@ def test_similar_groups_lose_no_link(spark, percent, shingle, block_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+def test_every_query_is_searched_where_others_do_not_ask():
+    words = np.arange(24, dtype=np.uint64)
+    main, near, far = words[:20], words[2:22], words[4:24]  # only neighbours are similar
+    for sets, asks, links in [([main, far, near], [False, True, True], 2), ([near, main], [True, False], 1), ([main, far, near], [True] * 3, 2)]:
+        assert len(similarity.spanning_links(sets, np.array(asks), Fraction(8, 10))) == links
+
+
 def test_similar_sets_have_a_signature_in_common():
     rng, none = np.random.default_rng(4), np.empty(0, np.uint64)
     for size in [*range(5, 60), 300, 2000]:
