@@ -61,27 +61,30 @@ def frequent_shingles(documents: DataFrame, text: str, shingle: int, most: int =
     return np.sort(rows.toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
-def _part_signatures(shingles: np.ndarray, parts: int, deal: int) -> np.ndarray:
-    """A hash for each part that is not empty; ``deal`` chooses how parts are made."""
+def _part_signatures(shingles: np.ndarray, parts: int, deal: int) -> tuple[np.ndarray, int]:
+    """A hash for each part that is not empty, and their number; ``deal`` chooses how parts are made."""
     part = (mix(shingles + np.uint64(deal)) % np.uint64(parts)).astype(np.int64)
     sums = np.zeros(parts, np.uint64)
     np.add.at(sums, part, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))
     names = np.arange(parts, dtype=np.uint64) + np.uint64(deal << 32)
-    return mix(sums + mix(names))[np.bincount(part, minlength=parts) > 0]
+    found = mix(sums + mix(names))[np.bincount(part, minlength=parts) > 0]
+    return found, len(found)
 
 
-def _fine_signatures(shingles: np.ndarray, parts: int, deal: int) -> np.ndarray:
-    """Four hashes for each part that is filled well enough.
+def _fine_signatures(shingles: np.ndarray, parts: int, deal: int) -> tuple[np.ndarray, int]:
+    """Up to four hashes for each part, and the number of parts with all four.
 
-    A part is dealt into quarters, and each hash leaves out one of them. Parts
-    that differ in one shingle have a hash in common.
+    A part is dealt into quarters, and each hash leaves out one of them, unless
+    nothing else is in the part. A part with all four has one in common with
+    any that differs from it in one shingle, even if that has fewer.
     """
     place = (mix(shingles + np.uint64(deal)) % np.uint64(4 * parts)).astype(np.int64)
     sums, filled = np.zeros(4 * parts, np.uint64), np.bincount(place, minlength=4 * parts).reshape(parts, 4)
     np.add.at(sums, place, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))
     names = np.arange(4 * parts, dtype=np.uint64).reshape(parts, 4) + np.uint64(deal << 32)
     sums = sums.reshape(parts, 4)
-    return mix(sums.sum(axis=1, keepdims=True) - sums + mix(names))[(filled > 0).sum(axis=1) > 1].ravel()
+    others = (filled > 0).sum(axis=1, keepdims=True) - (filled > 0)
+    return mix(sums.sum(axis=1, keepdims=True) - sums + mix(names))[others > 0], int((others > 0).all(axis=1).sum())
 
 
 def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarray, fine: bool = False) -> np.ndarray:
@@ -104,10 +107,11 @@ def signatures_of(shingles: np.ndarray, similarity: Fraction, frequent: np.ndarr
         differing = int(2 * largest * (1 - similarity) / (1 + similarity))
         if not differing:
             continue  # equal sets only, and those are grouped beforehand
-        spoilt, deals, each = (differing // 2, _fine_signatures, 4) if fine else (differing, _part_signatures, 1)
+        spoilt, deals = (differing // 2, _fine_signatures) if fine else (differing, _part_signatures)
         for deal in range(_DEALS):
-            found.append(deals(shingles if deal else rare, spoilt + 3 + differing // 8, level * _DEALS + deal))
-            if len(found[-1]) > spoilt * each:
+            signatures, filled = deals(shingles if deal else rare, spoilt + 3 + differing // 8, level * _DEALS + deal)
+            found.append(signatures)
+            if filled > spoilt:
                 break
         else:
             found.append(mix(np.array([level], np.uint64)))

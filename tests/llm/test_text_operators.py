@@ -84,6 +84,15 @@ def test_similar_sets_have_a_signature_in_common():
                 assert len(common) or len(other) < 0.8 * len(one), size
 
 
+def test_short_sets_of_frequent_shingles_have_a_fine_signature_in_common():
+    rng = np.random.default_rng(5)
+    for size in [*range(9, 21)] * 40:
+        one = np.unique(rng.integers(0, 2**63, size + 1).astype(np.uint64))
+        frequent, other = one[2:], np.delete(one, 1)
+        common = np.intersect1d(*(similarity.signatures_of(s, Fraction(9, 10), frequent, fine=True) for s in (one, other)))
+        assert len(common), size
+
+
 def test_group_similar_without_rows(spark):
     assert similarity.group_similar(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
