@@ -79,10 +79,18 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALLOWED, BLOCKED = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
+#: Parts of a page that are no text of its own, and all tags.
+_AROUND_TEXT = r"(?is)<!--.*?-->|<(head|script|style|nav|header|footer|aside|form)\b.*?</\1\s*>|<[^>]*>"
+
+
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by the longest fitting rule, else by its url's template."""
-    pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    return urls.filter_urls(pages, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict", "impurity")
+    """Allow or block every page by the longest fitting rule, else by its url's template.
+
+    Pages with fewer than 50 words of text show which templates are poor.
+    """
+    n_words = count_words(F.regexp_replace("html", _AROUND_TEXT, " "))
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", F.when(F.col("html").isNotNull(), n_words < 50).alias("poor"))
+    return urls.filter_urls(pages, ALLOWED, BLOCKED, poor=F.col("poor")).select("page_id", "host", "path", "rule", "verdict", "impurity")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,16 +88,19 @@ def judge_templates(urls: DataFrame, blocked: Column, min_support: int = 10, pri
 
 
 def filter_urls(pages: DataFrame, allow: list[str], block: list[str], url: str = "url",
-                max_impurity: float = 0.8) -> DataFrame:
+                max_impurity: float = 0.8, poor: Column | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``impurity`` and ``verdict``.
 
     The longest fitting rule decides. Urls that no rule fits are judged by the
-    templates learned from the others, and blocked above ``max_impurity``. A
-    null url, or one without ``://``, has an empty host and path.
+    templates and blocked above ``max_impurity``. Templates are learned from the
+    urls that a rule decides and, for the others, from ``poor``: whether the
+    page itself is poor, or null if that is not known. A null url, or one
+    without ``://``, has an empty host and path.
     """
+    pages = pages.withColumn("__poor", F.lit(None).cast("boolean") if poor is None else poor)
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "impurity", "verdict")]
     parsed = pages.select(*[F.col(f"`{c}`") for c in kept], host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), allow + block))
     by_rule = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block))
-    judged = judge_templates(ruled, by_rule)
+    judged = judge_templates(ruled, F.coalesce(by_rule, "__poor")).drop("__poor")
     return judged.withColumn("verdict", F.when(F.coalesce(by_rule, F.col("impurity") > max_impurity), "block").otherwise("allow"))

@@ -108,6 +108,14 @@ def test_url_rules_and_learned_templates(spark):
     assert urls.filter_urls(pages.limit(0), [], []).count() == 0
 
 
+def test_templates_without_rules_are_judged_by_their_pages(spark, scratch):
+    pages = [(i, f"http://a.example.net/{'tags' if i % 2 else 'news'}/{i}", "<nav>" + "menu " * 60 + "</nav><p>" + "word " * (5 if i % 2 else 80))
+             for i in range(80)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in queries.judge_urls(spark, scratch).collect()}
+    assert got == {i: (None, "block" if i % 2 else "allow") for i in range(80)}
+
+
 ARTICLE = """<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li>Menu</ul></nav><div class="ad">Buy</div>
 <article class="post with-sidebar"><h1>A &amp; B</h1><p><b>One <i>two</i>&nbsp;three<br>four<p>x &lt; y<script>var t="</p>";</script>
 <div class="comments">Nice!</div><form>Mail<input></form><p>Last</article><footer>&copy; me</footer>"""
