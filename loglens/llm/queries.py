@@ -7,12 +7,14 @@ whole table.
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, html, mixing, quality, repeats, sharding, similarity, toxicity, urls, warc
+from loglens.llm import decontamination, html, mixing, quality, repeats, sharding, similarity, tokens, toxicity, urls, warc
 from loglens.session import new_work_dir
 
 #: Words between white space.
@@ -132,3 +134,14 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return left.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def write_corpus_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, read them back, and list where each document lies.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; the environment variable TOKENIZER_DIR names it by default.
+    """
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    path = new_work_dir(spark, "tokens")
+    tokens.write_token_files(table(spark, tables_dir, "documents"), path, definition)
+    return tokens.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+import struct
 from collections import Counter, defaultdict
+from functools import cache
 
 
 def lower(text):
@@ -84,3 +86,55 @@ def longest_common(a, b):
         for j, y in enumerate(b):
             table[i, j] = table[i - 1, j - 1] + 1 if x == y else max(table[i - 1, j], table[i, j - 1])
     return table[len(a) - 1, len(b) - 1]
+
+
+def repaired(rows):
+    """Cost, edits and turns of the cheapest repair of sorted (role, text) rows, by trying everything."""
+    faults, seen = [], set()
+    for role, text in rows:
+        seen_before, visible = (role, text) in seen, re.findall(r"[^\x20\x09-\x0D]", text)
+        faults.append("delete" if not visible or seen_before else "" if visible[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+
+    def follows(before, role):
+        return role[:1] and before + role[:1] in ("s", "u", "su", "ua", "au")
+
+    @cache
+    def best(i, before, inserted):
+        ways = [(0, "", ())] if i == len(rows) and before in ("", "a") else []
+        for role in ("user", "assistant"):
+            if inserted < 3 and follows(before, role):
+                ways.append((3, "I", (role, ""), best(i, role[0], inserted + 1)))
+        if i < len(rows):
+            ways.append((4, "D", None, best(i + 1, before, 0)))
+            for edit, role in (("K", rows[i][0]), ("R", "user"), ("R", "assistant")):
+                if faults[i] != "delete" and follows(before, role):
+                    cost = 3 * (edit == "R") + 3 * (faults[i] == "truncated")
+                    ways.append((cost, edit, (role, rows[i][1]), best(i + 1, role[:1], 0)))
+        return min([w if len(w) == 3 else (w[0] + w[3][0], w[1] + w[3][1], ((w[2],) if w[2] else ()) + w[3][2]) for w in ways],
+                   default=(1 << 30, "~", ()))
+
+    return best(0, "", 0)
+
+
+def token_places(documents, encode):
+    """Start, number and bytes of each document's ids, in order of their keys."""
+    found, start = [], 0
+    for key, text in sorted(documents, key=lambda d: (d[0] is not None, d[0] or 0, len(encode(d[1] or "")))):
+        ids = [*encode(text or ""), 0]
+        found.append((key, start, len(ids), struct.pack(f"<{len(ids)}I", *ids)))
+        start += len(ids)
+    return found
+
+
+def hard_negatives(rows, anchors, positives, negatives):
+    """All pairs of (key, label, whole vector), scored and sorted."""
+    score, found = lambda a, b: sum(x * y for x, y in zip(a[2], b[2])), []
+    for a in rows:
+        if a[0] in anchors:
+            order = sorted((b for b in rows if b[0] != a[0]), key=lambda b: (-score(a, b), b[0]))
+            for p in [b for b in order if b[1] == a[1]][:positives]:
+                own = score(a, p)
+                fit = [b for b in order if b[1] != a[1] and 30 * own <= 100 * score(a, b) <= 90 * own][:negatives]
+                found += [(a[0], p[0], i + 1, b[0], own, score(a, b)) for i, b in enumerate(fit)]
+    return found
