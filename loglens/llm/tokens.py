@@ -31,7 +31,7 @@ _CODES = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
 #: For each control byte, which bytes of its four tokens the data hold.
 _PRESENT = (np.arange(4) <= _CODES[:, :, None]).reshape(256, 16)
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 12 << 20
 _PIECES_REMEMBERED = 1 << 20
 
 
@@ -56,8 +56,8 @@ class TextEncoder:
     """Token ids of texts by a byte-level tokenizer.
 
     Such a tokenizer starts a new token wherever white space follows another
-    character. Texts are cut there, and each different piece is encoded once
-    and remembered, up to a bound.
+    character, or a full stop or comma a letter or digit. Texts are cut there,
+    and each different piece is encoded once and remembered, up to a bound.
     """
 
     def __init__(self, definition: str):
@@ -91,7 +91,8 @@ class TextEncoder:
         if pc.any(pc.match_substring(texts, "\0")).as_py():  # the mark used below
             found = [self._encode(text) for text in texts.to_pylist()]
             return np.concatenate(found), np.array([len(ids) for ids in found])
-        marked = pc.replace_substring_regex(texts, r"([^\s\pZ\v\x{85}])([ \t\n\r])", "\\1\0\\2")
+        marked = pc.replace_substring_regex(texts, r"([\pL\pN])([.,])", "\\1\0\\2")
+        marked = pc.replace_substring_regex(marked, r"([^\s\pZ\v\x{85}\x{0}])([ \t\n\r])", "\\1\0\\2")
         pieces = pc.split_pattern(marked, "\0")
         different = pieces.flatten().dictionary_encode()
         names = different.dictionary.to_pylist()
