@@ -62,7 +62,11 @@ def ingest_batch(envelopes: DataFrame, base_id: int, batch_id: int = 0,
                  partitions: int | None = None) -> IngestResult:
     """Validate a batch of envelopes and give accepted entries ids above
     ``base_id``; nothing is written."""
-    pinned = prepare_batch(envelopes, partitions)
+    return number_entries(prepare_batch(envelopes, partitions), base_id, batch_id)
+
+
+def number_entries(pinned: DataFrame, base_id: int, batch_id: int = 0) -> IngestResult:
+    """Step 4, for entries that ``prepare_batch`` returned."""
     valid = pinned.where(~F.col("quarantined") & F.col("index").isNotNull() & F.col("reason").isNull())
     offsets = partition_offsets(valid)
     accepted_count = offsets[-1]
@@ -85,13 +89,15 @@ def ingest_into_store(store, envelopes: DataFrame, batch: str | None = None,
                       partitions: int | None = None) -> IngestResult | None:
     """Ingest ``envelopes`` as one store commit; None when the batch of this
     name is already in (a re-run of a finished batch changes nothing)."""
-    st = store.state()
-    if batch is not None and batch in st.batches:
+    if batch is not None and store.is_committed(batch):
         return None
-    result = ingest_batch(envelopes, st.max_id, st.latest + 1, partitions)
-    store.commit_batch(
-        batch, result.accepted, result.minute_counts, st.max_id, result.max_id,
-        reports={"receipts": result.receipts, "rejections": result.rejections,
-                 "quarantine": result.quarantine,
-                 "accepted": result.accepted})
-    return result
+    pinned = prepare_batch(envelopes, partitions)
+    while True:
+        st = store.state()
+        if batch is not None and batch in st.batches:
+            return None
+        result = number_entries(pinned, st.max_id, st.latest + 1)
+        reports = {"receipts": result.receipts, "rejections": result.rejections, "quarantine": result.quarantine}
+        if store.commit_batch(batch, result.accepted, result.minute_counts, st.max_id, result.max_id, reports) is not None:
+            return result
+        # Another batch took these ids meanwhile: the checked entries get new ones.

@@ -122,7 +122,7 @@ def ingest_log_batches(spark: SparkSession, tables_dir: str, store_dir: str | No
     store = attached_store(spark, tables_dir, store_dir)
     name = batch_name or f"{tables_dir.rstrip('/')}/log_envelopes.parquet"
     result = ingest_into_store(store, envelopes_table(spark, tables_dir), batch=name)
-    rows = result.accepted if result is not None else store.report("accepted", ACCEPTED, batch=name)
+    rows = result.accepted if result is not None else store.accepted(name)
     return rows.select(*ACCEPTED.names)
 
 

@@ -7,6 +7,8 @@ Layout under ``root``::
     receipts/ rejections/ quarantine/ commit=C/    ingest reports
     _commits/C.json                                commit markers
 
+Each log is stored once; ingested rows also name the request they came with.
+
 ``C`` numbers an attempt to write: each attempt has folders of its own and
 writes its marker last. Readers fold the markers once per query and read only
 the folders that these name, so a batch whose writes were cut short is
@@ -30,10 +32,13 @@ import datetime as dt
 import json
 import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,14 +77,29 @@ class _Files:
 
     def create_text(self, rel: str, text: str) -> bool:
         """Write a file that must be new; False if it is already there."""
-        tmp = self.path(f"{rel}.{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not self.exists(rel) and self._fs.rename(tmp, self.path(rel)):
-            return True
-        self._fs.delete(tmp, False)
-        return False
+        path = self.path(rel)
+        scheme = self._fs.getUri().getScheme()
+        # HDFS shows files while they are written and refuses to rename onto one.
+        # Object stores show finished files only, but rename onto others.
+        tmp = self.path(f"{rel}.{uuid.uuid4().hex}") if scheme in ("file", "hdfs", "viewfs") else path
+        try:
+            out = self._fs.create(tmp, False)
+            out.write(bytearray(text.encode("utf-8")))
+            out.close()
+            if tmp is path:
+                return True
+            if scheme == "file":
+                link, written = (self._jvm.java.io.File(p.toUri().getPath()).toPath() for p in (path, tmp))
+                self._jvm.java.nio.file.Files.createLink(link, written)
+                return True
+            return bool(self._fs.rename(tmp, path))
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName() or (tmp is path and self.exists(rel)):
+                return False
+            raise
+        finally:
+            if tmp is not path:
+                self._fs.delete(tmp, False)
 
     def read_text(self, rel: str) -> str:
         stream = self._fs.open(self.path(rel))
@@ -126,8 +146,12 @@ class StoreState:
         return max(((ts, i) for c, ts, i in self.horizons if c > commit), default=None)
 
 
+#: Where an ingested row came from: its request, its place there, and the write that took it in.
+ARRIVAL = T.StructType([
+    T.StructField("request_id", T.StringType()), T.StructField("index", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("taken_in", T.LongType())])
 LOG_PARTITIONED = T.StructType(
-    list(schema.LOGS.fields) + [T.StructField("day", T.StringType()), T.StructField("commit", T.LongType())])
+    schema.LOGS.fields + ARRIVAL.fields + [T.StructField("day", T.StringType()), T.StructField("commit", T.LongType())])
 ROLLUP_PARTITIONED = T.StructType(
     list(schema.MINUTE_COUNTS.fields) + [T.StructField("commit", T.LongType())])
 
@@ -190,15 +214,22 @@ class LogStore:
             # A later horizon that reaches as far makes an earlier one needless.
             st.horizons = [h for h in st.horizons if (h[1], h[2]) > (ts, log_id)] + [[commit, ts, log_id]]
 
-    def _mark(self, **info) -> int:
+    def _mark(self, refuse: Callable[[StoreState], bool] | None = None, **info) -> int | None:
         """Commit: everything that ``info`` names becomes visible at once.
-        The number is taken only now, so work in progress never holds one.
-        Threads take turns; between processes the file system has to refuse
-        renaming onto an existing file, as HDFS does."""
+
+        ``refuse`` judges the state that the commit would follow; if it is
+        true, nothing is committed and the result is None. The marker's number
+        is the next one, and only one commit can create it: where another was
+        faster, the state is read and judged again.
+        """
         with _MARKING:
-            commit = self.state().latest + 1
-            while not self.files.create_text(f"_commits/{commit:020d}.json", json.dumps(info)):
-                commit += 1
+            while True:
+                st = self.state()
+                if refuse and refuse(st):
+                    return None
+                commit = st.latest + 1
+                if self.files.create_text(f"_commits/{commit:020d}.json", json.dumps(info)):
+                    break
             if commit > 0 and commit % SNAPSHOT_EVERY == 0:
                 st = self.state()
                 self.files.create_text(f"_snapshots/{st.latest:020d}.json", json.dumps(asdict(st)))
@@ -287,8 +318,7 @@ class LogStore:
 
     def report(self, name: str, struct: T.StructType, state: StoreState | None = None,
                batch: str | None = None) -> DataFrame:
-        """A committed ingest report (receipts, rejections, quarantine or
-        accepted), optionally of one batch."""
+        """A committed ingest report (receipts, rejections or quarantine), optionally of one batch."""
         st = state or self.state()
         full = T.StructType(list(struct.fields) + [T.StructField("commit", T.LongType())])
         df = self._read(name, full)
@@ -298,6 +328,18 @@ class LogStore:
         df = df.where(F.col("commit").isin(writes))
         return df.select(*struct.names)
 
+    def accepted(self, batch: str | None = None) -> DataFrame:
+        """Stored rows that were ingested, with the request they came with, optionally of one batch.
+
+        They are the log rows themselves: what retention removes is gone here too.
+        """
+        st = self.state()
+        df = self._stored(st)
+        if df is None:
+            return self.spark.createDataFrame([], T.StructType(ARRIVAL.fields + schema.LOGS.fields))
+        came = F.col("taken_in").isNotNull() if batch is None else F.col("taken_in") == st.batches[batch]
+        return df.where(came).select(*ARRIVAL.names, *schema.LOG_COLUMNS)
+
     # ------------------------------------------------------------ writes
     def _write(self, df: DataFrame, rel: str, write: int, by_day: bool = False,
                cluster: bool = False, slices: dict[str, int] | None = None) -> None:
@@ -347,21 +389,22 @@ class LogStore:
         return batch in self.state().batches
 
     def commit_batch(self, batch: str | None, logs: DataFrame, minute_counts: DataFrame, base_id: int,
-                     max_id: int, reports: dict[str, DataFrame] | None = None) -> int:
+                     max_id: int, reports: dict[str, DataFrame] | None = None) -> int | None:
         """Write one ingest batch and its counts as one commit.
 
         Ids were given above ``base_id``. Retention and merges may commit
-        meanwhile; if another ingest has, the batch is refused and must be
-        run again, because ids would repeat.
+        meanwhile. If another ingest has, ids would repeat, and if the batch
+        of this name has, its rows would: then nothing is committed and the
+        result is None.
         """
         write = self._new_write()
-        for name, df in (reports or {}).items():
-            self._write(df, name, write)
-        self._write(logs.select(*schema.LOG_COLUMNS), "logs", write, by_day=True)
-        self._write(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
-        if self.state().max_id != base_id:
-            raise RuntimeError("another batch was committed meanwhile; run this one again")
-        return self._mark(kind="ingest", write=write, batch=batch, counts=True, max_id=int(max_id))
+        logs = logs.withColumn("taken_in", F.lit(write).cast("long")).select(*schema.LOG_COLUMNS, *ARRIVAL.names)
+        work = [(df, name, write) for name, df in (reports or {}).items()]
+        work += [(minute_counts.select(*schema.MINUTE_COUNTS.names), "rollup", write), (logs, "logs", write, True)]
+        with ThreadPoolExecutor(len(work)) as pool:
+            list(pool.map(lambda args: self._write(*args), work))
+        taken = lambda st: st.max_id != base_id or (batch is not None and batch in st.batches)
+        return self._mark(refuse=taken, kind="ingest", write=write, batch=batch, counts=True, max_id=int(max_id))
 
     def advance_horizon(self, ts: dt.datetime, log_id: int) -> int:
         """Commit a retention horizon: rows at or before (ts, id) in
@@ -376,25 +419,30 @@ class LogStore:
         """Fold every committed batch of minute counts into one row per key."""
         from loglens.operators.rollup import merge_minute_rollup
 
-        st = self.state()
-        return self._replace_counts(st, merge_minute_rollup(self.minute_counts(st)))
+        return self._replace_counts(lambda st: merge_minute_rollup(self.minute_counts(st)))
 
     def repair_rollup(self, complete_from: dt.datetime) -> int:
         """Count the logs anew from ``complete_from`` on, where none have
         expired, and keep the stored counts of the minutes before."""
         from loglens.operators.rollup import repair_minute_rollup
 
-        st = self.state()
-        return self._replace_counts(st, repair_minute_rollup(
+        return self._replace_counts(lambda st: repair_minute_rollup(
             self.logs(st, since=complete_from), self.minute_counts(st), complete_from))
 
-    def _replace_counts(self, st: StoreState, counts: DataFrame) -> int:
-        """Commit ``counts`` in place of those in ``st``. The marker names
-        these; counts committed meanwhile still add up."""
-        write = self._new_write()
-        counts = counts.withColumn("batch_id", F.lit(write).cast("long"))
-        self._write(counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
-        return self._mark(kind="merge", write=write, counts=True, merged=st.counted)
+    def _replace_counts(self, counts_of: Callable[[StoreState], DataFrame]) -> int:
+        """Commit new counts in place of those that they were made from.
+
+        Counts committed meanwhile still add up. If some were replaced
+        meanwhile, the new ones are made again from what holds now.
+        """
+        while True:
+            st, write = self.state(), self._new_write()
+            counts = counts_of(st).withColumn("batch_id", F.lit(write).cast("long"))
+            self._write(counts.select(*schema.MINUTE_COUNTS.names), "rollup", write)
+            replaced = lambda now: not set(st.counted) <= set(now.counted) or st.base_counts != now.base_counts
+            commit = self._mark(refuse=replaced, kind="merge", write=write, counts=True, merged=st.counted)
+            if commit is not None:
+                return commit
 
     def _folders(self, st: StoreState) -> list[tuple[str, int]]:
         """Day and write of every committed folder of log rows."""
@@ -409,7 +457,7 @@ class LogStore:
         write = self._new_write()
         rows = self._stored(st).where(reduce(or_, (
             (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in due.items())))
-        self._write(rows.select(*schema.LOG_COLUMNS), "logs", write, by_day=True, slices=slices)
+        self._write(rows.select(*schema.LOG_COLUMNS, *ARRIVAL.names), "logs", write, by_day=True, slices=slices)
         self._mark(kind="compact", write=write, replaced=due, as_of=st.latest)
 
     def merge_small_files(self, file_bytes: int = MERGED_FILE_BYTES) -> None:

@@ -110,7 +110,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """Stream every envelope into a store that starts from the stored tables;
     returns the accepted rows with their new ids."""
     store = run_ingest_stream(spark, _envelopes_path(tables_dir), store_dir, tables_dir)
-    return store.report("accepted", ACCEPTED)
+    return store.accepted().select(*ACCEPTED.names)
 
 
 def stream_minute_rollup(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -124,9 +124,7 @@ def stream_late_logs(spark: SparkSession, tables_dir: str, store_dir: str | None
     arrived late (more than a minute after their own minute ended); late
     entries still count in their original minute."""
     store = run_ingest_stream(spark, _envelopes_path(tables_dir), store_dir)
-    with_arrival = schema.T.StructType(
-        list(ACCEPTED.fields) + [schema.T.StructField("received_at", schema.T.TimestampType())])
-    accepted = store.report("accepted", with_arrival)
+    accepted = store.accepted()
     minute = F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(60_000_000)))
     late = F.unix_micros("received_at") > F.unix_micros(minute) + F.lit(120_000_000)
     per_key = accepted.groupBy(minute.alias("bucket_start"), "service", "level").agg(

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,7 +142,7 @@ def test_stream_equals_batch(spark, sf, scratch):
     store = run_ingest_stream(spark, f"{sf}/log_envelopes.parquet*", scratch)
     run_ingest_stream(spark, f"{sf}/log_envelopes.parquet*", scratch)  # restart: nothing new
     batch = ingest_jobs.normalize_logs(spark, sf)
-    streamed = store.report("accepted", ingest_jobs.ACCEPTED)
+    streamed = store.accepted()
     key = ["request_id", "index", "timestamp", "level", "service", "message"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == sorted(map(tuple, batch.select(*key).collect()))
     assert store.minute_counts().agg(F.sum("count")).first()[0] == batch.count()
@@ -178,10 +180,7 @@ def test_stream_in_several_batches_with_restart(spark, sf, scratch):
         parts[i].coalesce(1).write.mode("append").parquet(landing)
     start_ingest_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert store.state().commits == 4
-    with_arrival = schema.T.StructType(
-        list(ingest_jobs.ACCEPTED.fields) + [schema.T.StructField("received_at", schema.T.TimestampType())])
-    accepted = store.report("accepted", with_arrival)
-    rows = accepted.collect()
+    rows = store.accepted().collect()
     batch = ingest_jobs.normalize_logs(spark, sf)
     key = ["request_id", "index", "timestamp", "level", "service", "message"]
     assert sorted(tuple(r[k] for k in key) for r in rows) == sorted(map(tuple, batch.select(*key).collect()))
@@ -327,3 +326,54 @@ def test_service_loses_nothing_beside_retention(spark, scratch):
         ingest_beside_retention(spark, landing, store, f"{scratch}/stream", NOW, 30, every_seconds=1, max_files_per_trigger=1)
         assert ids(store) == [1, 8, 41, 42, 43]
         assert store.minute_counts().agg(F.sum("count")).first()[0] == 3
+
+
+@pytest.mark.parametrize("name, stored_messages", [("second", ["a", "b", "c"]), ("first", ["a", "b"])])
+def test_batches_that_commit_at_once(spark, scratch, monkeypatch, name, stored_messages):
+    """The other batch commits between this one's writes and its marker."""
+    store, other, write = LogStore(spark, scratch), LogStore(spark, scratch), LogStore._write
+    bodies = {"first": ["a", "b"], "second": ["c"]}
+
+    def write_then_interfere(self, df, rel, *args, **kwargs):
+        write(self, df, rel, *args, **kwargs)
+        if rel == "logs":
+            monkeypatch.setattr(LogStore, "_write", write)
+            ingest_into_store(other, envelope(spark, name, *bodies[name]), batch=name)
+
+    monkeypatch.setattr(LogStore, "_write", write_then_interfere)
+    result = ingest_into_store(store, envelope(spark, "first", *bodies["first"]), batch="first")
+    assert (result is None) == (name == "first")
+    assert sorted(r["message"] for r in store.logs().collect()) == stored_messages
+    assert ids(store) == list(range(1, len(stored_messages) + 1))
+    assert store.minute_counts().agg(F.sum("count")).first()[0] == len(stored_messages)
+    assert sorted(r["message"] for r in store.accepted("first").collect()) == ["a", "b"]
+
+
+def test_a_marker_is_created_once(spark, scratch):
+    files = LogStore(spark, scratch).files
+    assert files.create_text("_commits/1.json", "one") and not files.create_text("_commits/1.json", "two")
+    assert files.read_text("_commits/1.json") == "one" and files.list_names("_commits") == ["1.json"]
+
+
+def test_counts_merged_by_two_at_once_still_add_up(spark, scratch, monkeypatch):
+    store, other, write = LogStore(spark, scratch), LogStore(spark, scratch), LogStore._write
+    for name in ("x", "y"):
+        ingest_into_store(store, envelope(spark, name, name))
+
+    def write_then_interfere(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        monkeypatch.setattr(LogStore, "_write", write)
+        other.merge_rollup()
+
+    monkeypatch.setattr(LogStore, "_write", write_then_interfere)
+    store.repair_rollup(NOW - dt.timedelta(days=1))
+    assert [r["count"] for r in store.minute_counts().collect()] == [2]
+
+
+def test_retention_reaches_the_only_copy(spark, scratch):
+    store = LogStore(spark, scratch)
+    ingest_into_store(store, envelope(spark, "r", "to be forgotten"), batch="r")
+    store.expire_before(NOW + dt.timedelta(days=1))
+    store.compact()
+    assert store.accepted().count() == 0
+    assert not [f for f in Path(scratch).rglob("part-*.parquet") if "message" in pq.read_schema(f).names]
