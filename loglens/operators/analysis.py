@@ -6,21 +6,26 @@ shuffle, so what moves is one row per group, not the logs themselves.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.time import floor_minute, floor_to_width
+from loglens.operators.filters import message_contains, time_in
 from loglens.schema import bucket_width_ms
+from loglens.session import checkpoint_root
 
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 GRAM_LENGTH = 3
 
 
-def _utc_day(ts: Column) -> Column:
+def utc_day(ts: Column) -> Column:
     return F.to_date(floor_to_width(ts, bucket_width_ms("1d")))
 
 
@@ -34,8 +39,8 @@ def duration_percentiles_daily(logs: DataFrame, key: str = "duration_ms") -> Dat
     are put in order, so a busy service sorts its distinct values only.
     """
     text = F.try_element_at("attributes", F.lit(key))
-    values = logs.where(text.rlike(_PLAIN_DECIMAL)).groupBy(
-        _utc_day(F.col("timestamp")).alias("day"), "service", text.cast("double").alias("value")
+    values = logs.where(text.rlike(PLAIN_DECIMAL)).groupBy(
+        utc_day(F.col("timestamp")).alias("day"), "service", text.cast("double").alias("value")
     ).agg(F.count(F.lit(1)).alias("rows"))
     group = Window.partitionBy("day", "service")
     ranked = values.select(
@@ -139,11 +144,35 @@ def build_message_index(logs: DataFrame) -> DataFrame:
 
     Messages become counts in Arrow batches, and only the counts are shuffled.
     """
-    texts = logs.where("message IS NOT NULL").select(_utc_day(F.col("timestamp")), F.lower("message"))
+    texts = logs.where("message IS NOT NULL").select(utc_day(F.col("timestamp")), F.lower("message"))
     return texts.mapInArrow(_count_grams, "day date, gram string, logs bigint").groupBy("day", "gram").agg(
         F.sum("logs").alias("logs"))
 
 
+def message_templates(logs: DataFrame, different: int = 5) -> DataFrame:
+    """Messages grouped by level and by their pattern with ``*`` for each variable word.
+
+    A word is variable if at least ``different`` words stand in its place in
+    patterns that are otherwise equal. Patterns that agree but for one word
+    have the same digest of all others, so they meet in one count, not in pairs.
+    """
+    patterns = message_patterns(logs).select("level", "pattern", "count").withColumn("words", F.split("pattern", " "))
+    # The digest of all words but one: words joined by exclusive or can be taken out again.
+    for seed in ("1", "2"):
+        patterns = patterns.withColumn(f"hashes{seed}", F.expr(f"transform(words, (word, i) -> xxhash64({seed}, i, word))"))
+        patterns = patterns.withColumn(f"all{seed}", F.expr(f"aggregate(hashes{seed}, 0L, (a, b) -> a ^ b)"))
+    others = F.expr("transform(words, (word, i) -> struct(hashes1[i] ^ all1 AS a, hashes2[i] ^ all2 AS b))")
+    words = patterns.where(F.size("words") > 1).select(
+        "level", "pattern", F.size("words").alias("length"), F.posexplode(others).alias("place", "others"))
+    around = ["level", "length", "place", "others"]
+    variable = words.groupBy(*around).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= different).drop("n")
+    places = words.join(variable, around).groupBy("level", "pattern").agg(F.collect_set("place").alias("places"))
+    starred = F.transform("words", lambda word, i: F.when(F.array_contains("places", i), F.lit("*")).otherwise(word))
+    template = F.when(F.col("places").isNull(), F.col("pattern")).otherwise(F.array_join(starred, " "))
+    return patterns.join(places, ["level", "pattern"], "left").groupBy("level", template.alias("template")).agg(
+        F.sum("count").alias("count"), F.count(F.lit(1)).alias("patterns"))
+
+
 def days_that_may_hold(index: DataFrame, text: str) -> DataFrame:
     """Days whose index has every run of ``text``; on others no message holds it.
 
@@ -156,3 +185,60 @@ def days_that_may_hold(index: DataFrame, text: str) -> DataFrame:
         raise ValueError(f"an indexed search needs at least {GRAM_LENGTH} characters")
     return index.where(F.col("gram").isin(sorted(grams))).groupBy("day").agg(
         F.count(F.lit(1)).alias("found")).where(F.col("found") == len(grams)).select("day")
+
+
+def search_indexed(logs: DataFrame, index: DataFrame, text: str) -> DataFrame:
+    """The logs that ``message_contains`` finds for ``text``, read from days only that the index names.
+
+    The days are few and become time bounds of the scan; if there are none, no
+    log is read. Texts under three characters are searched everywhere.
+    """
+    found = logs.where(message_contains(text))
+    if index.sparkSession.range(1).select(F.char_length(F.lower(F.lit(text)))).first()[0] < GRAM_LENGTH:
+        return found
+    return found.where(on_days([row["day"] for row in days_that_may_hold(index, text).collect()]))
+
+
+def on_days(days: list[dt.date]) -> Column:
+    """Timestamps on the given UTC days, as one range for each run of days."""
+    ranges: list[list[dt.datetime]] = []
+    for day in sorted(days):
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        if not ranges or ranges[-1][1] != start:
+            ranges.append([start, start])
+        ranges[-1][1] = start + dt.timedelta(days=1)
+    return reduce(or_, (time_in(*bounds) for bounds in ranges), F.lit(False))
+
+
+def _candidate_days(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """``low`` and ``day`` for each text of three characters or more and each day whose index has all its runs."""
+    starts = F.sequence(F.lit(1), F.char_length("low") - GRAM_LENGTH + 1)
+    grams = texts.where(F.char_length("low") >= GRAM_LENGTH).select(
+        "low", F.array_distinct(F.transform(starts, lambda i: F.substring("low", i, F.lit(GRAM_LENGTH)))).alias("grams"))
+    asked = grams.select("low", F.size("grams").alias("needed"), F.explode("grams").alias("gram"))
+    return asked.join(index.select("day", "gram"), "gram").groupBy("low", "needed", "day").agg(
+        F.count(F.lit(1)).alias("n")).where("n = needed").select("low", "day")
+
+
+def check_searched_texts(requests: DataFrame, logs: DataFrame, index: DataFrame, texts_at_once: int = 500) -> DataFrame:
+    """How many logs hold each text that was searched for, and since when.
+
+    The index names the days on which a text can occur. Each day's texts are
+    compared with that day's logs, ``texts_at_once`` in one pass; days that no
+    text needs are not read, and texts that the index rules out need no log.
+    """
+    asked = requests.select(F.try_element_at("params", F.lit("q")).alias("text")).where("text is not null").groupBy("text").agg(
+        F.count(F.lit(1)).alias("requests")).withColumn("low", F.lower("text"))
+    texts = asked.select("low").distinct()
+    everywhere = texts.where(F.char_length("low") < GRAM_LENGTH)
+    every_day = [] if everywhere.isEmpty() else [row[0] for row in logs.select(utc_day(F.col("timestamp"))).distinct().collect()]
+    everywhere = everywhere.select("low", F.explode(F.lit([str(day) for day in every_day]).cast("array<date>")).alias("day"))
+    checkpoint_root(logs.sparkSession)
+    candidates = _candidate_days(texts, index).union(everywhere).checkpoint()
+    part = F.floor(F.row_number().over(Window.partitionBy("day").orderBy("low")) / texts_at_once)
+    sought = candidates.select("day", "low", part.alias("part")).groupBy("day", "part").agg(F.collect_list("low").alias("sought"))
+    needed = [row["day"] for row in candidates.select("day").distinct().collect()]
+    dated = logs.where(on_days(needed)).select(utc_day(F.col("timestamp")).alias("day"), "timestamp", F.lower("message").alias("message"))
+    hits = dated.join(sought, "day").select("timestamp", F.explode(F.filter("sought", lambda q: F.contains("message", q))).alias("low"))
+    found = hits.groupBy("low").agg(F.count(F.lit(1)).alias("logs"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    return asked.join(found, "low", "left").select("text", "requests", F.coalesce("logs", F.lit(0)).alias("logs"), "first_seen", "last_seen")

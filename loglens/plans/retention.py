@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import schema
 from loglens.functions.time import from_epoch_micros
 from loglens.operators import retention, search
-from loglens.sources.store import attached_store
+from loglens.operators.analysis import utc_day
+from loglens.session import new_work_dir
+from loglens.sources.store import LogStore, attached_store
 from loglens.sources.tables import logs_table
 
 DEFAULT_NOW = "2024-01-31T12:00:00Z"
@@ -26,6 +30,44 @@ def expire_logs(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return store.logs()
 
 
+def archive_before(store: LogStore, archive: LogStore, cutoff: dt.datetime) -> None:
+    """Copy logs older than ``cutoff`` to ``archive``, then remove them from ``store``.
+
+    What the archive already holds is not copied again, so the job can be
+    stopped and run again at any point. Logs are removed only if none were
+    stored after those that were copied; else the new ones are copied too.
+    One such job runs on an archive at a time.
+    """
+    while True:
+        seen = store.state()
+        held = archive.logs(until=cutoff).select("id")
+        missing = store.logs(seen, until=cutoff).join(held, "id", "left_anti")
+        if not missing.isEmpty():
+            archive.import_tables(missing)
+        if store.expire_before(cutoff, seen) is not None:
+            store.compact()
+            return
+
+
+def archive_expired_logs(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, days=schema.DEFAULT_RETENTION_DAYS,
+                         store_dir: str | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Move logs past the retention age to an archive and list what it holds for each day."""
+    cutoff = retention.retention_cutoff(now, days)
+    archive = LogStore(spark, archive_dir or new_work_dir(spark, "archive"))
+    archive_before(attached_store(spark, tables_dir, store_dir), archive, cutoff)
+    return archive.logs().groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("logs"), F.count_distinct("service").alias("services"), F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"))
+
+
+def erase_user_logs(spark: SparkSession, tables_dir: str, key: str = "user_id", values: tuple[str, ...] = ("100017",),
+                    store_dir: str | None = None) -> DataFrame:
+    """Erase all logs whose attribute ``key`` is one of ``values`` from the store's files; returns what is left."""
+    store = attached_store(spark, tables_dir, store_dir)
+    store.erase(F.try_element_at("attributes", F.lit(key)).isin(list(values)))
+    return store.logs()
+
+
 def repair_minute_rollup(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
                          days=schema.DEFAULT_RETENTION_DAYS, store_dir: str | None = None) -> DataFrame:
     """Correct the minute counts from the logs where retention has not
@@ -108,3 +150,13 @@ SELECT id, timestamp,
        CAST(ceil(row_number() OVER (ORDER BY timestamp, id) / 5000.0) AS INTEGER) AS round
 FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00'
 """
+
+ARCHIVE_EXPIRED_LOGS_SQL = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS logs, count(DISTINCT service) AS services,
+       min(id) AS first_id, max(id) AS last_id, min(timestamp) AS oldest, max(timestamp) AS newest
+FROM log_records WHERE timestamp < TIMESTAMPTZ '2024-01-01 12:00:00+00' GROUP BY ALL
+"""
+
+ERASE_USER_LOGS_SQL = """
+SELECT * FROM log_records WHERE coalesce(list_extract(map_extract(attributes, 'user_id'), 1) <> '100017', true)
+"""

@@ -406,14 +406,19 @@ class LogStore:
         taken = lambda st: st.max_id != base_id or (batch is not None and batch in st.batches)
         return self._mark(refuse=taken, kind="ingest", write=write, batch=batch, counts=True, max_id=int(max_id))
 
-    def advance_horizon(self, ts: dt.datetime, log_id: int) -> int:
+    def advance_horizon(self, ts: dt.datetime, log_id: int, seen: StoreState | None = None) -> int | None:
         """Commit a retention horizon: rows at or before (ts, id) in
-        oldest-first order disappear, if they were committed before."""
-        return self._mark(kind="retention", horizon=[epoch_micros(ts), int(log_id)])
+        oldest-first order disappear, if they were committed before.
 
-    def expire_before(self, cutoff: dt.datetime) -> int:
+        With ``seen``, nothing happens and the result is None if rows were
+        written after that state.
+        """
+        more = lambda st: seen is not None and st.writes.keys() != seen.writes.keys()
+        return self._mark(refuse=more, kind="retention", horizon=[epoch_micros(ts), int(log_id)])
+
+    def expire_before(self, cutoff: dt.datetime, seen: StoreState | None = None) -> int | None:
         """Retention: every row with timestamp < cutoff that is stored now goes."""
-        return self.advance_horizon(cutoff - dt.timedelta(microseconds=1), _MAX_ID)
+        return self.advance_horizon(cutoff - dt.timedelta(microseconds=1), _MAX_ID, seen)
 
     def merge_rollup(self) -> int:
         """Fold every committed batch of minute counts into one row per key."""
@@ -451,15 +456,42 @@ class LogStore:
                  if n.startswith("commit=")]
         return [(day, write) for day, write in found if write in st.writes]
 
-    def _copy_days(self, st: StoreState, due: dict[str, list[int]], slices: dict[str, int] | None = None) -> None:
+    def _copy_days(self, st: StoreState, due: dict[str, list[int]], slices: dict[str, int] | None = None,
+                   keep: Column | None = None) -> None:
         """Commit one copy of the rows that the writes in ``due`` hold for
-        each day, in their place."""
+        each day, or of those to ``keep``, in their place."""
         write = self._new_write()
         rows = self._stored(st).where(reduce(or_, (
             (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in due.items())))
+        rows = rows if keep is None else rows.where(keep)
         self._write(rows.select(*schema.LOG_COLUMNS, *ARRIVAL.names), "logs", write, by_day=True, slices=slices)
         self._mark(kind="compact", write=write, replaced=due, as_of=st.latest)
 
+    def erase(self, gone: Column) -> list[str]:
+        """Write the files that hold rows with ``gone`` anew without them, and delete the old ones.
+
+        The minute counts stay. Like ``compact``, it deletes only folders that
+        this object wrote and returns the others, which still hold the rows:
+        their owner has to delete them. An attached table is only read; its
+        other rows are copied into the store first. Rows stored meanwhile stay.
+        """
+        st, keep = self.state(), ~F.coalesce(gone, F.lit(False))
+        if st.base_logs:
+            from loglens.sources.tables import read_logs
+
+            write = self._new_write()
+            left = read_logs(self.spark, st.base_logs).where(self._after(st.horizon_of(st.base_commit))).where(keep)
+            self._write(left, "logs", write, by_day=True, cluster=True)
+            self._mark(kind="compact", write=write, base_logs=None, copies_base=True, as_of=st.latest)
+            st = self.state()
+        found, due = self._stored(st), {}
+        if found is not None:  # one row for each folder with such rows
+            for row in found.where(~keep).select("day", "commit").distinct().collect():
+                due.setdefault(row["day"], []).append(row["commit"])
+        if due:
+            self._copy_days(st, due, keep=keep)
+        return self.compact()
+
     def merge_small_files(self, file_bytes: int = MERGED_FILE_BYTES) -> None:
         """Write each day that lies in more files than its size needs anew,
         in files of about ``file_bytes``. No row changes, and a second run

@@ -32,6 +32,8 @@ CASES = [
     (logs.latest_logs_per_service, logs.LATEST_LOGS_PER_SERVICE_SQL),
     (retention.oldest_expired_logs, retention.OLDEST_EXPIRED_LOGS_SQL),
     (retention.expire_logs, retention.EXPIRE_LOGS_SQL),
+    (retention.archive_expired_logs, retention.ARCHIVE_EXPIRED_LOGS_SQL),
+    (retention.erase_user_logs, retention.ERASE_USER_LOGS_SQL),
     (retention.repair_minute_rollup, retention.REPAIR_MINUTE_ROLLUP_SQL),
     (retention.remove_expired_batch, retention.REMOVE_EXPIRED_BATCH_SQL),
     (retention.expire_in_batches, retention.EXPIRE_IN_BATCHES_SQL),
@@ -48,6 +50,14 @@ CASES = [
     (analysis.find_resent_logs, analysis.FIND_RESENT_LOGS_SQL),
     (analysis.message_patterns, analysis.MESSAGE_PATTERNS_SQL),
     (analysis.services_failing_together, analysis.SERVICES_FAILING_TOGETHER_SQL),
+    (analysis.message_templates, analysis.MESSAGE_TEMPLATES_SQL),
+    (analysis.search_message_by_index, analysis.SEARCH_MESSAGE_BY_INDEX_SQL),
+    (analysis.check_searched_texts, analysis.CHECK_SEARCHED_TEXTS_SQL),
+    (analysis.logs_before_errors, analysis.LOGS_BEFORE_ERRORS_SQL),
+    (analysis.error_incidents, analysis.ERROR_INCIDENTS_SQL),
+    (analysis.silent_services, analysis.SILENT_SERVICES_SQL),
+    (analysis.service_handoffs, analysis.SERVICE_HANDOFFS_SQL),
+    (analysis.error_rate_shifts, analysis.ERROR_RATE_SHIFTS_SQL),
 ]
 
 
