@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.llm.columns import with_computed
 from loglens.llm.urls import host_of, path_of
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^<>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose text is no part of the page.
@@ -50,6 +50,9 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
     blocks: list[tuple[str, bool]] = []
     piece: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, is left out, is main
+    # Open elements by name, and names without another closing tag: neither is searched for again and again.
+    open_names: Counter[str] = Counter()
+    never_closed: set[str] = set()
     position, left_out, main = 0, False, False
 
     def end_block() -> None:
@@ -62,7 +65,9 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
             piece.append(unescape(html[position:tag.start()]))
         position, name = tag.end(), (tag[2] or "").lower()
         if name in _UNREAD and not tag[1] and not tag[3].endswith("/"):
-            closing = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, position)
+            closing = None if name in never_closed else re.compile(rf"</{name}\b[^<>]*>", re.I).search(html, position)
+            if not closing:
+                never_closed.add(name)
             position = closing.end() if closing else len(html) if name != "head" else position
             piece.append(" ")
         elif name in _EXTENTS:
@@ -70,9 +75,12 @@ def text_blocks(html: str) -> tuple[list[str], bool]:
             if not tag[1]:
                 out = name in _AROUND or _is_marked(tag[3])
                 open_tags.append((name, left_out or out, main or name in _MAIN))
-            elif any(name == x[0] for x in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+                open_names[name] += 1
+            elif open_names[name]:
+                closed = ""
+                while closed != name:
+                    closed = open_tags.pop()[0]
+                    open_names[closed] -= 1
             _, left_out, main = open_tags[-1] if open_tags else ("", False, False)
         elif name in _BLOCKS:
             end_block()

@@ -81,8 +81,26 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALLOWED, BLOCKED = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
-#: Parts of a page that are no text of its own, and all tags.
-_AROUND_TEXT = r"(?is)<!--.*?-->|<(head|script|style|nav|header|footer|aside|form)\b.*?</\1\s*>|<[^>]*>"
+#: How a part of a page after ``<`` begins if it is a comment, or an element whose text is not the page's own.
+_AROUND_TEXT = r"(?i)^(!--|/?(?:head|script|style|nav|header|footer|aside|form)\b)"
+
+
+def count_page_words(html: Column) -> Column:
+    """Words outside of tags, comments, scripts, menus, headers, footers, sidebars and forms.
+
+    One pass over the parts between ``<`` signs, so a broken page takes no
+    longer than a whole one. An element that is never closed hides what follows.
+    """
+    def step(state: Column, part: Column) -> Column:
+        tag, inside = F.lower(F.regexp_extract(part, _AROUND_TEXT, 1)), state["inside"]
+        now = F.when(inside != "", inside).when(tag.startswith("/"), "").otherwise(tag)
+        closes = F.when(now == "!--", part.contains("-->")).otherwise((inside != "") & (tag == F.concat(F.lit("/"), inside)))
+        text = F.when(now == "!--", F.substring_index(part, "-->", -1)).otherwise(F.substr(part, F.instr(part, ">") + 1))
+        after = F.when(closes, "").otherwise(now)
+        return F.struct(after.alias("inside"), (state["n"] + F.when(after == "", count_words(text)).otherwise(0)).alias("n"))
+
+    start = F.struct(F.lit("").alias("inside"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.split(html, "<"), start, step, lambda state: state["n"])
 
 
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +108,7 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pages with fewer than 50 words of text show which templates are poor.
     """
-    n_words = count_words(F.regexp_replace("html", _AROUND_TEXT, " "))
-    pages = table(spark, tables_dir, "pages").select("page_id", "url", F.when(F.col("html").isNotNull(), n_words < 50).alias("poor"))
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", (count_page_words(F.col("html")) < 50).alias("poor"))
     return urls.filter_urls(pages, ALLOWED, BLOCKED, poor=F.col("poor")).select("page_id", "host", "path", "rule", "verdict", "impurity")
 
 

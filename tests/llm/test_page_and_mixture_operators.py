@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -148,3 +149,16 @@ def test_pipeline_keeps_clean_documents(spark, sf):
     mixed = corpus_pipeline.mix(spark, clean, sf)
     shards = corpus_pipeline.shard(spark, mixed, sf)
     assert mixed.columns == documents.columns and shards.count() == mixed.count()
+
+
+def test_broken_pages_take_one_pass(spark):
+    """Made-up pages of a megabyte whose tags are never closed."""
+    pages = {"<nav>" * 200_000: 0, "<!--" * 250_000: 0, "<b>" * 300_000 + " two words": 2, "<div>" * 100_000 + "</nav>" * 80_000 + "end": 1,
+             "<head>" * 170_000: 0, "one <!-- a < b --> two <nav>no</nav><script>no < no</script> three": 3, "": 0}
+    frame = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "page_id long, html string")
+    start = time.monotonic()
+    found = frame.select("page_id", queries.count_page_words(F.col("html")).alias("n")).collect()
+    assert [r.n for r in sorted(found)] == list(pages.values())
+    for page in pages:
+        html.text_blocks(page)
+    assert time.monotonic() - start < 60  # hours, if every tag looked through the rest of its page
