@@ -3,7 +3,7 @@
 import pytest
 
 from loglens.operators import ingest
-from loglens.plans import histograms, ingest_jobs, logs
+from loglens.plans import analysis, histograms, ingest_jobs, logs
 from loglens.sources.tables import envelopes_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
@@ -18,6 +18,8 @@ JOBS = [
     histograms.error_counts_by_service_hourly, ingest_jobs.split_valid_rejected,
     ingest_jobs.normalize_logs, ingest_jobs.stringify_attributes, ingest_jobs.read_log_batches,
     ingest_jobs.ingest_receipts, ingest_jobs.rejection_reason_summary,
+    analysis.logs_before_errors, analysis.error_incidents, analysis.silent_services, analysis.service_handoffs,
+    analysis.error_rate_shifts, analysis.message_templates,
 ]
 
 
