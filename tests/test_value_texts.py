@@ -1,7 +1,5 @@
 """Number texts and instants at the edges of what requests may hold."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from loglens.functions.json import js_number_text
