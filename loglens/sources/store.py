@@ -10,9 +10,10 @@ Layout under ``root``::
 Each log is stored once; ingested rows also name the request they came with.
 
 ``C`` numbers an attempt to write: each attempt has folders of its own and
-writes its marker last. Readers fold the markers once per query and read only
-the folders that these name, so a batch whose writes were cut short is
-invisible, and a finished batch is known by its name and not run again.
+writes its marker last. Readers fold the markers once per query and name only
+the folders that hold live rows to Spark: a batch whose writes were cut short
+is invisible, folders that were replaced or have expired cost a query nothing,
+and a finished batch is known by its name and not run again.
 
 Retention never rewrites rows in place. A retention commit moves the
 *horizon*, a key (timestamp, id) in oldest-first order: readers keep only
@@ -32,11 +33,10 @@ import datetime as dt
 import json
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +117,12 @@ class _Files:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(rel))]
 
+    def list_folders(self, pattern: str) -> list[str]:
+        """Folders below the root that fit a glob pattern, by one listing."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self.path(pattern)) or ()
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def list_sizes(self, rel: str) -> list[int]:
         """Bytes of each data file in a folder."""
         return [s.getLen() for s in self._fs.listStatus(self.path(rel)) if s.getPath().getName().startswith("part-")]
@@ -236,11 +242,15 @@ class LogStore:
         return commit
 
     # ------------------------------------------------------------ reads
-    def _read(self, rel: str, struct: T.StructType) -> DataFrame | None:
-        if not self.files.list_names(rel):
-            return None
+    def _read(self, rel: str, struct: T.StructType, folders: list[str]) -> DataFrame:
+        """The named folders of one of the store's tables."""
         return self.spark.read.schema(struct).option("basePath", f"{self.root}/{rel}") \
-            .parquet(f"{self.root}/{rel}")
+            .parquet(*[f"{self.root}/{rel}/{folder}" for folder in folders])
+
+    def _read_writes(self, rel: str, struct: T.StructType, writes: Collection[int]) -> DataFrame | None:
+        """What these writes hold of a table without days; None if that is nothing."""
+        found = {f"commit={write}" for write in writes} & set(self.files.list_names(rel))
+        return self._read(rel, struct, sorted(found)) if found else None
 
     @staticmethod
     def _after(key: tuple[int, int] | None) -> Column:
@@ -250,21 +260,20 @@ class LogStore:
         ts = F.lit(from_epoch_micros(key[0]))
         return (F.col("timestamp") >= ts) & ((F.col("timestamp") > ts) | (F.col("id") > F.lit(key[1])))
 
-    def _stored(self, st: StoreState) -> DataFrame | None:
-        """Rows of committed writes that no later retention removed, with their folders."""
-        df = self._read("logs", LOG_PARTITIONED)
-        if df is None or not st.writes:
-            return None
-        by_horizon: dict[tuple[int, int] | None, list[int]] = {}
-        for write, commit in st.writes.items():
-            by_horizon.setdefault(st.horizon_of(commit), []).append(write)
-        df = df.where(F.col("commit").isin(list(st.writes)))
-        for day, writes in st.replaced.items():
-            df = df.where(~((F.col("day") == F.lit(day)) & F.col("commit").isin(writes)))
-        if None not in by_horizon:
-            df = df.where(F.col("day") >= F.lit(_day_of(min(by_horizon))))
-        return df.where(reduce(or_, (
-            F.col("commit").isin(writes) & self._after(key) for key, writes in by_horizon.items())))
+    def _stored(self, st: StoreState, only: dict[str, list[int]] | None = None) -> DataFrame | None:
+        """Rows of committed writes that no later retention removed, with their folders.
+
+        With ``only``, just those of the writes that it names for each day.
+        Retention cuts through one day: earlier ones are not read, and later
+        ones need no filter.
+        """
+        by_cut: dict[tuple[int, int] | None, list[str]] = {}
+        for day, write in self._live_folders(st):
+            if only is None or write in only.get(day, ()):
+                key = st.horizon_of(st.writes[write])
+                by_cut.setdefault(key if key and day == _day_of(key) else None, []).append(f"day={day}/commit={write}")
+        parts = [self._read("logs", LOG_PARTITIONED, folders).where(self._after(key)) for key, folders in by_cut.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def logs(self, state: StoreState | None = None, since: dt.datetime | None = None,
              until: dt.datetime | None = None) -> DataFrame:
@@ -305,9 +314,8 @@ class LogStore:
         parts = []
         if st.base_counts:
             parts.append(read_minute_counts(self.spark, st.base_counts))
-        df = self._read("rollup", ROLLUP_PARTITIONED)
-        if df is not None and st.counted:
-            df = df.where(F.col("commit").isin(st.counted))
+        df = self._read_writes("rollup", ROLLUP_PARTITIONED, st.counted)
+        if df is not None:
             parts.append(df.select(*schema.MINUTE_COUNTS.names))
         if not parts:
             return self.spark.createDataFrame([], schema.MINUTE_COUNTS)
@@ -321,12 +329,8 @@ class LogStore:
         """A committed ingest report (receipts, rejections or quarantine), optionally of one batch."""
         st = state or self.state()
         full = T.StructType(list(struct.fields) + [T.StructField("commit", T.LongType())])
-        df = self._read(name, full)
-        writes = list(st.writes) if batch is None else [st.batches[batch]]
-        if df is None or not writes:
-            return self.spark.createDataFrame([], struct)
-        df = df.where(F.col("commit").isin(writes))
-        return df.select(*struct.names)
+        df = self._read_writes(name, full, st.writes if batch is None else [st.batches[batch]])
+        return self.spark.createDataFrame([], struct) if df is None else df.select(*struct.names)
 
     def accepted(self, batch: str | None = None) -> DataFrame:
         """Stored rows that were ingested, with the request they came with, optionally of one batch.
@@ -451,18 +455,23 @@ class LogStore:
 
     def _folders(self, st: StoreState) -> list[tuple[str, int]]:
         """Day and write of every committed folder of log rows."""
-        days = [n[4:] for n in self.files.list_names("logs") if n.startswith("day=")]
-        found = [(day, int(n[7:])) for day in days for n in self.files.list_names(f"logs/day={day}")
-                 if n.startswith("commit=")]
+        names = [folder.split("/") for folder in self.files.list_folders("logs/day=*/commit=*")]
+        found = [(day.removeprefix("day="), int(commit.removeprefix("commit="))) for _, day, commit in names]
         return [(day, write) for day, write in found if write in st.writes]
 
+    def _live_folders(self, st: StoreState) -> list[tuple[str, int]]:
+        """Those that no copy has replaced and that do not lie wholly before a later retention."""
+        replaced = {(day, write) for day, writes in st.replaced.items() for write in writes}
+        expired = lambda day, key: key is not None and day < _day_of(key)
+        return [(day, write) for day, write in self._folders(st)
+                if (day, write) not in replaced and not expired(day, st.horizon_of(st.writes[write]))]
+
     def _copy_days(self, st: StoreState, due: dict[str, list[int]], slices: dict[str, int] | None = None,
                    keep: Column | None = None) -> None:
         """Commit one copy of the rows that the writes in ``due`` hold for
         each day, or of those to ``keep``, in their place."""
         write = self._new_write()
-        rows = self._stored(st).where(reduce(or_, (
-            (F.col("day") == F.lit(day)) & F.col("commit").isin(writes) for day, writes in due.items())))
+        rows = self._stored(st, due)
         rows = rows if keep is None else rows.where(keep)
         self._write(rows.select(*schema.LOG_COLUMNS, *ARRIVAL.names), "logs", write, by_day=True, slices=slices)
         self._mark(kind="compact", write=write, replaced=due, as_of=st.latest)
@@ -500,11 +509,9 @@ class LogStore:
         st = self.state()
         writes: dict[str, list[int]] = {}
         sizes: dict[str, list[int]] = {}
-        for day, write in self._folders(st):
-            key = st.horizon_of(st.writes[write])
-            if write not in st.replaced.get(day, ()) and not (key and day < _day_of(key)):
-                writes.setdefault(day, []).append(write)
-                sizes.setdefault(day, []).extend(self.files.list_sizes(f"logs/day={day}/commit={write}"))
+        for day, write in self._live_folders(st):
+            writes.setdefault(day, []).append(write)
+            sizes.setdefault(day, []).extend(self.files.list_sizes(f"logs/day={day}/commit={write}"))
         slices = {day: 1 + sum(files) // file_bytes for day, files in sizes.items()}
         due = {day: found for day, found in writes.items() if len(sizes[day]) > slices[day]}
         if due:
@@ -529,17 +536,16 @@ class LogStore:
             self._mark(kind="compact", write=write, base_logs=None, copies_base=True, as_of=st.latest)
             st = self.state()
         cut: dict[str, list[int]] = {}
-        for day, write in self._folders(st):
+        for day, write in self._live_folders(st):
             key = st.horizon_of(st.writes[write])
-            if key and day == _day_of(key) and write not in st.replaced.get(day, ()):
+            if key and day == _day_of(key):
                 cut.setdefault(day, []).append(write)
         if cut:
             self._copy_days(st, cut)
             st = self.state()
-        left = []
+        left, live = [], set(self._live_folders(st))
         for day, write in self._folders(st):
-            key = st.horizon_of(st.writes[write])
-            if write in st.replaced.get(day, ()) or (key and day < _day_of(key)):
+            if (day, write) not in live:
                 folder = f"logs/day={day}/commit={write}"
                 if write in self._own_writes:
                     self.files.delete(folder)

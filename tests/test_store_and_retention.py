@@ -377,3 +377,18 @@ def test_retention_reaches_the_only_copy(spark, scratch):
     store.compact()
     assert store.accepted().count() == 0
     assert not [f for f in Path(scratch).rglob("part-*.parquet") if "message" in pq.read_schema(f).names]
+
+
+def test_past_writes_cost_a_read_nothing(spark, scratch):
+    store = LogStore(spark, scratch)
+    for day in range(1, 7):
+        store.import_tables(stored(spark, day, day + 20))
+    store.expire_before(NOW - dt.timedelta(days=9))
+    for day in (1, 1):
+        store.import_tables(stored(spark, day))
+    assert len(store.logs().inputFiles()) == 8  # the six recent rows and the two written later
+    store.merge_small_files()
+    files = store.logs().inputFiles()
+    assert len(files) == 6 and len({f.split("day=")[1].split("/")[0] for f in files}) == 6
+    assert "commit" not in store.logs()._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+    assert ids(store) == [1, 1, 1, 2, 3, 4, 5, 6]
