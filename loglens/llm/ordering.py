@@ -25,10 +25,13 @@ def null_safe_key(column: Column) -> Column:
 
 
 def running_totals(rows: DataFrame, group: Column, position: Column,
-                   ties: list[Column], size: Column) -> DataFrame:
+                   ties: list[Column], size: Column, about: DataFrame | None = None) -> DataFrame:
     """One row per input row: ``row`` (its columns), ``grp``, ``size``, the
     number and size of the group's rows before it (``rank``, ``before``), and
-    the group's ``rows_in_group`` and ``size_of_group``."""
+    the group's ``rows_in_group`` and ``size_of_group``.
+
+    ``about`` may hold more columns for each ``grp``. They join the buckets'
+    starts, so a large group does not meet them in one task."""
     placed = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), group.alias("grp"),
         position.alias("pos"), *[t.alias(f"tie{i}") for i, t in enumerate(ties)],
@@ -42,10 +45,13 @@ def running_totals(rows: DataFrame, group: Column, position: Column,
         F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("size_start"),
         F.sum("n").over(whole).alias("rows_in_group"),
         F.sum("s").over(whole).alias("size_of_group"))
+    more = [c for c in about.columns if c != "grp"] if about is not None else []
+    if about is not None:
+        starts = starts.join(about, "grp")
     inside = Window.partitionBy("grp", "bucket").orderBy("pos", *[f"tie{i}" for i in range(len(ties))])
     numbered = placed.select(
         "row", "grp", "bucket", "size", (F.row_number().over(inside) - 1).alias("rank_inside"),
         (F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).alias("size_inside"))
     return numbered.join(starts, ["grp", "bucket"]).select(
         "row", "grp", "size", (F.col("rank_start") + F.col("rank_inside")).alias("rank"),
-        (F.col("size_start") + F.col("size_inside")).alias("before"), "rows_in_group", "size_of_group")
+        (F.col("size_start") + F.col("size_inside")).alias("before"), "rows_in_group", "size_of_group", *more)

@@ -42,16 +42,19 @@ def find_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages as WARC archives, repeated payloads as revisits, and list what they hold."""
+    """Write all pages as WARC archives, repeated payloads as revisits, and list the captures that they hold.
+
+    Each comes with its request and metadata as nested rows.
+    """
     path = new_work_dir(spark, "archives")
     warc.write_captures(table(spark, tables_dir, "pages"), path)
     captures = warc.assemble_captures(warc.read_records(spark, path).withColumn(
-        "content", F.when(F.col("type") == "metadata", F.col("content"))))
+        "content", F.when(F.col("type").isin("metadata", "request"), F.col("content"))))
     key = F.regexp_extract(F.col("metadata.content").cast("string"), r"^key: (\d+)", 1)
     return captures.select(
         key.try_cast("long").alias("page_id"), F.col("http_length").alias("payload_bytes"), "payload_digest",
         F.col("type").alias("record_type"), F.regexp_extract("refers_to", r"(-?\d+)$", 1).try_cast("long").alias("refers_to"),
-        "target_uri")
+        "target_uri", "request", "metadata")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

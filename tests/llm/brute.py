@@ -138,3 +138,17 @@ def hard_negatives(rows, anchors, positives, negatives):
                 fit = [b for b in order if b[1] != a[1] and 30 * own <= 100 * score(a, b) <= 90 * own][:negatives]
                 found += [(a[0], p[0], i + 1, b[0], own, score(a, b)) for i, b in enumerate(fit)]
     return found
+
+
+def capped_targets(sizes, weights, most=3.0):
+    """Each source's share of all sizes by weight; what lies above ``most`` times its size is shared again."""
+    free, left, targets = {s for s in sizes if sizes[s]}, float(sum(sizes.values())), dict.fromkeys(sizes, 0.0)
+    while free:
+        unit = left / sum(weights[s] for s in free)
+        full = {s for s in free if weights[s] * unit > most * sizes[s]}
+        if not full:
+            return targets | {s: weights[s] * unit for s in free}
+        targets |= {s: most * sizes[s] for s in full}
+        left -= sum(most * sizes[s] for s in full)
+        free -= full
+    return targets

@@ -90,8 +90,30 @@ def test_mixture_meets_its_targets(spark):
 def test_quotas_and_caps():
     dealt = mixing.split_quotas(np.array([500, 30, 0, 7]), 13, np.random.default_rng(1))
     assert dealt.sum(axis=0).tolist() == [500, 30, 0, 7] and np.ptp(dealt.sum(axis=1)) <= 2
-    assert mixing.capped_targets({"a": 90, "b": 5, "c": 5}, {"a": 1, "b": 2, "c": 3}) == {"a": 70.0, "b": 15.0, "c": 15.0}
-    assert mixing.capped_targets({"a": 0}, {"a": 1}) == {"a": 0.0}
+
+
+@pytest.mark.parametrize("sizes", [{"a": 90, "b": 5, "c": 5}, {"a": 0}, {"a": 7}, {}, {"a": 1000, "b": 1, "c": 40, "d": 0, "e": 200, "f": 90}])
+def test_capped_targets(spark, sizes):
+    rows = [(s, n, float(i % 3 + 1)) for i, (s, n) in enumerate(sizes.items())]
+    got = mixing.with_targets(spark.createDataFrame(rows, "grp string, total long, weight double")).collect()
+    assert {r.grp: r.target for r in got} == pytest.approx(brute.capped_targets(sizes, {s: w for s, _, w in rows}))
+
+
+def test_mixture_of_very_many_sources(spark):
+    """Made-up texts of 12,000 sources; one source holds a third of them, the others one or two texts each."""
+    rows = [(i, "hot" if i % 3 == 0 else f"site-{i % 12_001:05d}", 10 + i % 7) for i in range(30_000)] + [(-1, None, 5), (-2, "none", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    planned = mixing.plan_mixture(documents, F.col("n"), shards=8).collect()
+    sizes, taken, shards = Counter(), Counter(), Counter()
+    for r in planned:
+        sizes[r.source] += r.n
+        taken[r.source] += r.n * len(r.draws)
+        shards.update({s: r.n for s in r.draws})
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    expected = brute.capped_targets(sizes, {s: i % 3 + 1 for i, s in enumerate(names)})
+    assert len(sizes) > 10_000 and {r.source: r.target for r in planned} == pytest.approx(expected)
+    assert all(abs(taken[s] - expected[s]) <= 16 + sizes[s] / 1000 for s in sizes)
+    assert set(shards) == set(range(8)) and max(shards.values()) < 1.2 * min(shards.values())
 
 
 def test_url_rules_and_learned_templates(spark):
