@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import chain, groupby
@@ -23,6 +23,8 @@ from loglens.llm.hashing import mix, window_hashes, word_hashes
 _CLASS_RATIO = 1.5
 #: Ways to deal a set into parts that are tried while too many parts stay empty.
 _DEALS = 6
+#: Outlines of sets have at most so many bits.
+_OUTLINE_BITS = 1 << 13
 
 
 def shingles_of(text: bytes | None, size: int) -> np.ndarray:
@@ -124,6 +126,32 @@ def _is_in(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
     return sorted_values[np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)] == values
 
 
+def outline_of(shingles: np.ndarray) -> bytes:
+    """About a bit for each shingle: whether an odd number of them falls into that place.
+
+    Two outlines never differ in more bits than their sets do in shingles. A
+    longer outline is shortened by adding its second half to the first.
+    """
+    bits = min(1 << max(6, (len(shingles) - 1).bit_length()), _OUTLINE_BITS)
+    place = mix(shingles ^ np.uint64(0xD1342543DE82EF95)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def possible_links(outlines: list[bytes], sizes: np.ndarray, similarity: Fraction) -> list[tuple[int, int]]:
+    """Links that connect all sets which may be similar, judged by outlines and sizes alone."""
+    words = min(map(len, outlines)) // 8
+    bits = np.array([np.bitwise_xor.reduce(np.frombuffer(o, np.uint64).reshape(-1, words)) for o in outlines])
+    alike, unlike = similarity.denominator + similarity.numerator, similarity.denominator - similarity.numerator
+
+    def search(query: int, wanted: np.ndarray) -> np.ndarray:
+        others = np.flatnonzero(wanted)
+        differing = np.bitwise_count(bits[others] ^ bits[query]).sum(axis=1, dtype=np.int64)
+        differing = np.maximum(differing, np.abs(sizes[others] - sizes[query]))
+        return others[differing * alike <= (sizes[others] + sizes[query]) * unlike]
+
+    return _span(np.ones(len(sizes), bool), search)
+
+
 class InvertedIndex:
     """Which sets hold each shingle, for searches by number of common shingles."""
 
@@ -172,7 +200,13 @@ def spanning_links(sets: list[np.ndarray], queries: np.ndarray, similarity: Frac
     that have joined it therefore need no search of their own; otherwise that
     end may be no query, and every query is searched.
     """
-    index, group, links = InvertedIndex(sets), np.arange(len(sets)), []
+    index = InvertedIndex(sets)
+    return _span(queries, lambda query, wanted: index.search(sets[query], similarity, wanted))
+
+
+def _span(queries: np.ndarray, search: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between places of ``queries``; ``search`` finds those of the flagged places that one is linked with."""
+    group, links = np.arange(len(queries)), []
     waiting, all_ask = queries.copy(), queries.all()
     while waiting.any():
         largest = np.bincount(group).argmax() if all_ask else -1
@@ -181,10 +215,11 @@ def spanning_links(sets: list[np.ndarray], queries: np.ndarray, similarity: Frac
             break
         query = outside[0]
         waiting[query] = False
-        for other in index.search(sets[query], similarity, group != group[query]):
-            if group[other] != group[query]:
-                links.append((query, other))
-                group[group == group[other]] = group[query]
+        found = search(query, group != group[query])
+        if found.size:
+            joined, first = np.unique(group[found], return_index=True)
+            links += [(query, other) for other in found[first]]
+            group[np.isin(group, joined)] = group[query]
     return links
 
 
@@ -212,22 +247,24 @@ def group_similar(documents: DataFrame, similarity: Fraction = Fraction(8, 10),
     and null texts, are linked with nothing. Rows that share a key count as one
     document; rows without a key get no component.
 
-    Sets with a signature in common form clusters, which hold all links. Equal
-    sets are reduced to one, and each cluster is searched in a task. A
+    Sets that have a signature in common, and outlines that do not rule out a
+    link, form clusters, which hold all links. Equal sets are reduced to one,
+    and each cluster is searched in a task. A
     cluster of more than ``block_rows`` sets is searched in blocks that share
     some sets; only sets that then stand outside its largest group are
     compared with all blocks.
     """
     texts = documents.select(F.col(key).cast("long").alias("node"), text)
-    sets = with_computed(texts, F.col(text), "n_shingles long, digest binary", lambda data: _describe(data, shingle)).drop(text).checkpoint()
+    sets = with_computed(texts, F.col(text), "n_shingles long, digest binary, outline binary", lambda data: _describe(data, shingle)).drop(text).checkpoint()
     distinct = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
+    outlines = sets.join(distinct, "node", "left_semi").select("node", "n_shingles", "outline")
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, text, shingle))
-    clusters = _clusters(texts, text, shingle, similarity, frequent, fine=False)
+    clusters = _clusters(texts, outlines, text, shingle, similarity, frequent, fine=False)
     large = clusters.groupBy("cluster").count().where(F.col("count") > block_rows).select("cluster")
     if not large.isEmpty():
         # Passages in common can string many sets together; finer signatures part them.
         inside = clusters.join(large, "cluster").select("node").checkpoint()
-        parted = _clusters(only(texts, inside, "node"), text, shingle, similarity, frequent, fine=True)
+        parted = _clusters(only(texts, inside, "node"), outlines, text, shingle, similarity, frequent, fine=True)
         clusters = clusters.join(large, "cluster", "left_anti").select("node", "cluster").union(parted)
     clusters = clusters.join(distinct, "node")
     links = _links_of_clusters(texts, clusters.select("node", "cluster"), text, shingle, similarity, block_rows)
@@ -237,20 +274,46 @@ def group_similar(documents: DataFrame, similarity: Fraction = Fraction(8, 10),
         F.col("node").alias(key), "n_shingles", F.coalesce("component", "first", "node").alias("component_id"))
 
 
-def _describe(data: bytes | None, shingle: int) -> tuple[int, bytes]:
+def _describe(data: bytes | None, shingle: int) -> tuple[int, bytes, bytes]:
     shingles = shingles_of(data, shingle)
-    return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest()
+    return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(), outline_of(shingles)
+
+
+def _clusters(texts: DataFrame, outlines: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast,
+              fine: bool) -> DataFrame:
+    """``node`` and ``cluster`` of texts that may be similar to others.
 
+    A passage in common can give very different texts a signature in common.
+    Their outlines tell them apart, so such passages string no clusters together.
+    """
+    # Near copies have many signatures in common; the same group of texts is compared once.
+    same = Window.partitionBy("signature")
+    groups = _signatures(texts, text, shingle, similarity, frequent, fine).select(
+        "node", F.bit_xor(F.xxhash64("node")).over(same).alias("group"), F.count(F.lit(1)).over(same).alias("n")
+    ).where("n > 1").select("group", "node").distinct()
 
-def _clusters(texts: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast, fine: bool) -> DataFrame:
-    """``node`` and ``cluster`` of texts that signatures connect with others."""
-    # Sets that share a signature are linked with the first of them: no pairs, and few turns to connect them.
-    so_far = Window.partitionBy("signature").orderBy("node")
-    near = _signatures(texts, text, shingle, similarity, frequent, fine).select("node", F.min("node").over(so_far).alias("first"))
-    found = connected_components(near.where("first != node").distinct())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        found = set()
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            _, nodes, sizes, drawn = zip(*group)
+            if len(nodes) > 1:
+                found.update((nodes[a], nodes[b]) for a, b in possible_links(drawn, np.array(sizes), similarity))
+            if len(found) > 100_000:
+                yield _pairs(found)
+                found.clear()
+        if found:
+            yield _pairs(found)
+
+    found = connected_components(groups.join(outlines, "node").select("group", "node", "n_shingles", "outline").repartition(
+        "group").sortWithinPartitions("group", "node").mapInArrow(run, "a long, b long"))
     return found.union(found.select("component", "component").distinct()).toDF("node", "cluster")
 
 
+def _pairs(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*pairs)], names=["a", "b"])
+
+
 def _signatures(texts: DataFrame, text: str, shingle: int, similarity: Fraction, frequent: Broadcast, fine: bool) -> DataFrame:
     """``signature`` and ``node``: a row for each signature of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,29 @@ def test_short_sets_of_frequent_shingles_have_a_fine_signature_in_common():
         assert len(common), size
 
 
+def test_outlines_rule_out_no_similar_sets():
+    rng = np.random.default_rng(6)
+    for size in [*range(5, 140), 1030, 9000, 20_000]:
+        one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        fifth = len(one) // 5
+        others = [one[fifth:], rng.integers(0, 2**63, size).astype(np.uint64)]
+        sets = [one, *others] if size < 9000 else [one, others[0]]
+        links = similarity.possible_links([similarity.outline_of(s) for s in sets], np.array([len(s) for s in sets]), Fraction(8, 10))
+        assert {tuple(sorted(map(int, link))) for link in links} >= {(0, 1)}, size
+        assert size < 60 or len(links) == 1, size
+
+
+def test_shared_passages_string_no_texts_together(spark, monkeypatch):
+    rng, compared, search = random.Random(7), [], similarity._links_of_clusters
+    passages = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(81)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(80)] + [(80, f"{passages[3]} {passages[4]} more")]
+    monkeypatch.setattr(similarity, "_links_of_clusters", lambda texts, clusters, *more: (
+        compared.extend(clusters.collect()), search(texts, clusters, *more))[1])
+    got = similarity.group_similar(frame(spark, rows)).where("doc_id != component_id").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(80, 3)]
+    assert sorted(tuple(r) for r in compared) == [(3, 3), (80, 3)]
+
+
 def test_group_similar_without_rows(spark):
     assert similarity.group_similar(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
